@@ -13,9 +13,15 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playpulse.plans import attribution, bronze as bronze_plans, messages, silver
-from playpulse.session import prepare_session
-from playpulse.sources.bronze import read_all_bronze, read_bronze, read_topic
+import datetime as dt
+import uuid
+
+from playpulse.plans import attribution, bronze as bronze_plans, kpi, messages, quality
+from playpulse.plans import jobs, reports, retention, silver, star
+from playpulse.session import prepare_session, scratch_root
+from playpulse.sources import landing
+from playpulse.sources.bronze import BRONZE_SCHEMA, read_all_bronze, read_bronze, read_topic
+from playpulse.streaming import landing as streaming_landing
 from playpulse.sources.topics import (
     BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SEARCH, SESSION, TILE,
 )
@@ -69,6 +75,98 @@ class Layers:
         )
         return labelled.select(*silver.silver_columns(ENGAGEMENT))
 
+    # gold: dimensions, facts and wide views
+    @cached_property
+    def dim_user(self) -> DataFrame:
+        return star.dim_user(self.sessions)
+
+    @cached_property
+    def dim_content(self) -> DataFrame:
+        return star.dim_content(self.sessions, self.tiles, self.searches)
+
+    @cached_property
+    def dim_device(self) -> DataFrame:
+        return star.dim_device(self.sessions)
+
+    @cached_property
+    def dim_location(self) -> DataFrame:
+        return star.dim_location(self.sessions)
+
+    @cached_property
+    def dim_time(self) -> DataFrame:
+        return star.dim_time(self.sessions, self.engagements, self.tiles, self.searches,
+                             self.notifications, self.commerce)
+
+    @cached_property
+    def event_hours(self) -> DataFrame:
+        """dim_time without attribution: hours only depend on event times,
+        so the engagement labels are not needed to build it."""
+        return star.dim_time(self.sessions, self.unlabelled_engagements, self.tiles,
+                             self.searches, self.notifications, self.commerce)
+
+    def fact(self, name: str) -> DataFrame:
+        return {
+            "fact_session": lambda: star.fact_session(self.sessions),
+            "fact_engagement": lambda: star.fact_engagement(self.engagements),
+            "fact_tile_impression": lambda: star.fact_tile_impression(self.tiles),
+            "fact_search": lambda: star.fact_search(self.searches),
+            "fact_notification": lambda: star.fact_notification(self.notifications),
+            "fact_commerce": lambda: star.fact_commerce(self.commerce),
+        }[name]()
+
+    def wide(self, name: str) -> DataFrame:
+        if name == "wide_session":
+            return star.wide_session(self.fact("fact_session"), self.dim_user, self.dim_device,
+                                     self.dim_location, self.event_hours)
+        return star.widen(self.fact(name.replace("wide_", "fact_")), self.dim_user, self.event_hours)
+
+    # KPIs
+    @cached_property
+    def discovery_funnel(self) -> DataFrame:
+        return kpi.discovery_funnel(self.tiles, self.browses)
+
+    @cached_property
+    def micro_intent(self) -> DataFrame:
+        return kpi.micro_intent(self.tiles, self.browses)
+
+    @cached_property
+    def slot_quality(self) -> DataFrame:
+        return kpi.slot_quality(self.tiles, self.browses, self.micro_intent)
+
+    @cached_property
+    def friction_adjusted_cvr(self) -> DataFrame:
+        return kpi.friction_adjusted_cvr(self.tiles, self.sessions, self.browses)
+
+    @cached_property
+    def exposure_decay(self) -> DataFrame:
+        return kpi.exposure_decay(self.tiles)
+
+    @cached_property
+    def time_to_value(self) -> DataFrame:
+        return kpi.time_to_value(self.browses, self.searches, self.tiles, self.notifications,
+                                 self.engagements)
+
+    def kpis(self) -> dict[str, DataFrame]:
+        return {
+            "discovery_funnel": self.discovery_funnel,
+            "exposure_decay": self.exposure_decay,
+            "notification_to_play": kpi.notification_to_play(self.notifications, self.engagements),
+            "friction_heatmap": kpi.friction_heatmap(self.sessions),
+            "play_source_mix": kpi.play_source_mix(self.engagements),
+            "micro_intent": self.micro_intent,
+            "friction_adjusted_cvr": self.friction_adjusted_cvr,
+            "time_to_value": self.time_to_value,
+            "slot_quality": self.slot_quality,
+            "renewal_cohort": kpi.renewal_cohort(self.commerce),
+        }
+
+    @cached_property
+    def period(self) -> reports.Period:
+        return reports.default_period(self.event_hours)
+
+    def policy(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/retention_config.parquet")
+
 
 # --- bronze and messages ----------------------------------------------------
 
@@ -134,3 +232,314 @@ def silver_engagements(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_play_source(spark: SparkSession, root: str) -> DataFrame:
     return Layers(spark, root).engagements.select("event_id", "play_source")
+
+
+# --- utility and data quality ------------------------------------------------
+
+AS_OF = dt.date(2024, 4, 1)
+
+
+def session_friction_inputs(spark: SparkSession, root: str) -> DataFrame:
+    return quality.session_friction_inputs(Layers(spark, root).sessions)
+
+
+def exposure_sequence(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.exposure_sequence(Layers(spark, root).tiles).drop("clicked", "conversion_flag")
+
+
+def hourly_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return quality.hourly_engagement(Layers(spark, root).engagements)
+
+
+def hourly_engagement_approx(spark: SparkSession, root: str) -> DataFrame:
+    return quality.hourly_engagement(Layers(spark, root).engagements, approx=True)
+
+
+def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return quality.late_arrivals(layers.unlabelled_engagements, layers.searches, AS_OF)
+
+
+def late_gate_report(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return quality.late_gate_report(read_all_bronze(spark, root))
+
+
+def retention_status(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    as_of = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    return retention.retention_status(layers.policy(), as_of)
+
+
+def apply_retention(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    tables = {
+        "silver_sessions": layers.sessions, "silver_engagements": layers.unlabelled_engagements,
+        "silver_searches": layers.searches, "silver_browses": layers.browses,
+        "silver_tiles": layers.tiles, "silver_commerce": layers.commerce,
+        "silver_notifications": layers.notifications,
+    }
+    return retention.apply_retention(spark, layers.policy(), tables, AS_OF)
+
+
+# --- gold ----------------------------------------------------------------------
+
+def dim_user(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).dim_user
+
+
+def dim_content(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).dim_content
+
+
+def dim_device(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).dim_device
+
+
+def dim_location(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).dim_location
+
+
+def dim_time(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).event_hours
+
+
+def fact_session(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).fact("fact_session")
+
+
+def fact_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).fact("fact_engagement")
+
+
+def fact_tile_impression(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).fact("fact_tile_impression")
+
+
+def fact_search(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).fact("fact_search")
+
+
+def fact_notification(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).fact("fact_notification")
+
+
+def fact_commerce(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).fact("fact_commerce")
+
+
+def wide_session(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).wide("wide_session")
+
+
+def wide_engagement(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).wide("wide_engagement")
+
+
+def wide_tile_impression(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).wide("wide_tile_impression")
+
+
+def wide_search(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).wide("wide_search")
+
+
+def wide_notification(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).wide("wide_notification")
+
+
+def wide_commerce(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).wide("wide_commerce")
+
+
+# --- KPIs ----------------------------------------------------------------------
+
+def tile_browse_pairs(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return kpi.tile_browse_pairs(layers.tiles, layers.browses)
+
+
+def discovery_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).discovery_funnel
+
+
+def discovery_funnel_approx(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return kpi.discovery_funnel(layers.tiles, layers.browses, approx=True)
+
+
+def exposure_decay(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).exposure_decay
+
+
+def notification_to_play(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return kpi.notification_to_play(layers.notifications, layers.unlabelled_engagements)
+
+
+def notification_to_play_nearest(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return kpi.notification_to_play_nearest(layers.notifications, layers.unlabelled_engagements)
+
+
+def friction_heatmap(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.friction_heatmap(Layers(spark, root).sessions)
+
+
+def play_source_mix(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.play_source_mix(Layers(spark, root).engagements)
+
+
+def micro_intent(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).micro_intent
+
+
+def friction_adjusted_cvr(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).friction_adjusted_cvr
+
+
+def time_to_value(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return kpi.time_to_value(layers.browses, layers.searches, layers.tiles,
+                             layers.notifications, layers.unlabelled_engagements)
+
+
+def slot_quality(spark: SparkSession, root: str) -> DataFrame:
+    return Layers(spark, root).slot_quality
+
+
+def renewal_cohort(spark: SparkSession, root: str) -> DataFrame:
+    return kpi.renewal_cohort(Layers(spark, root).commerce)
+
+
+# --- reports -----------------------------------------------------------------
+
+def date_bounds(spark: SparkSession, root: str) -> DataFrame:
+    return reports.date_bounds(Layers(spark, root).event_hours, AS_OF)
+
+
+def country_options(spark: SparkSession, root: str) -> DataFrame:
+    return reports.country_options(Layers(spark, root).dim_user)
+
+
+def report_periods(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.report_periods(spark, reports.date_bounds(layers.event_hours, AS_OF))
+
+
+def headline_kpis(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.headline_kpis(layers.wide("wide_session"), layers.wide("wide_engagement"),
+                                 layers.slot_quality, layers.period)
+
+
+def funnel_trend(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.funnel_trend(layers.discovery_funnel, layers.period)
+
+
+def funnel_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.funnel_summary(funnel_trend(spark, root))
+
+
+def leading_surfaces(spark: SparkSession, root: str) -> DataFrame:
+    return reports.leading_surfaces(funnel_trend(spark, root))
+
+
+def best_slots(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.best_slots(layers.discovery_funnel, layers.period)
+
+
+def best_slots_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.best_slots_summary(best_slots(spark, root))
+
+
+def exposure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.exposure_summary(Layers(spark, root).exposure_decay)
+
+
+def slot_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    return reports.slot_scorecard(Layers(spark, root).slot_quality)
+
+
+def slot_scorecard_summary(spark: SparkSession, root: str) -> DataFrame:
+    return reports.slot_scorecard_summary(slot_scorecard(spark, root))
+
+
+def micro_intent_by_surface(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.micro_intent_by_surface(layers.micro_intent, layers.period)
+
+
+def time_to_value_summary(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.time_to_value_summary(time_to_value(spark, root), layers.period)
+
+
+def _recent_friction(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    return reports.recent_friction_rows(layers.friction_adjusted_cvr, layers.period)
+
+
+def friction_cvr_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.friction_cvr_trend(_recent_friction(spark, root))
+
+
+def friction_trend(spark: SparkSession, root: str) -> DataFrame:
+    return reports.friction_trend(_recent_friction(spark, root))
+
+
+def surface_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    return reports.surface_breakdown(_recent_friction(spark, root))
+
+
+# --- whole jobs (they write under the session's shared scratch folder) ------
+
+def _run_folder(spark: SparkSession, job: str) -> str:
+    """A fresh folder for one run of a job under ``spark.checkpoint.dir``."""
+    return f"{scratch_root(spark)}/{job}-{uuid.uuid4().hex}"
+
+
+def write_event_files(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    out = _run_folder(spark, "landing")
+    return landing.write_event_files(read_all_bronze(spark, root), out)
+
+
+def backfill_silver(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return jobs.backfill_silver(spark, read_all_bronze(spark, root), _run_folder(spark, "silver"))
+
+
+def publish_gold(spark: SparkSession, root: str) -> DataFrame:
+    layers = Layers(spark, root)
+    silver_tables = {
+        "silver_sessions": layers.sessions, "silver_searches": layers.searches,
+        "silver_browses": layers.browses, "silver_tiles": layers.tiles,
+        "silver_commerce": layers.commerce, "silver_notifications": layers.notifications,
+        "silver_engagements": layers.engagements,
+    }
+    return jobs.publish_gold(spark, silver_tables, _run_folder(spark, "gold"))
+
+
+def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    silver_root = _run_folder(spark, "silver")
+    jobs.backfill_silver(spark, read_all_bronze(spark, root), silver_root)
+    return jobs.dashboard_refresh(spark, jobs.read_silver(spark, silver_root),
+                                  _run_folder(spark, "dashboard"))
+
+
+def land_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze tables read back as a stream of messages (one file per
+    trigger) and landed by the streaming loader."""
+    prepare_session(spark)
+    run = _run_folder(spark, "bronze")
+    messages = (spark.readStream.schema(BRONZE_SCHEMA).option("pathGlobFilter", "*_raw.parquet")
+                .option("maxFilesPerTrigger", 1).parquet(root)
+                .select("data", "src_topic", "src_partition", "src_offset"))
+    q = streaming_landing.land_bronze(messages, f"{run}/tables", f"{run}/checkpoint",
+                                      processing_time=None)
+    q.awaitTermination()
+    return streaming_landing.read_landed(spark, f"{run}/tables")

@@ -1,0 +1,84 @@
+"""Stored tables that are replaced as a whole, one numbered version at a time.
+
+Parquet has no MERGE or DELETE, so a job that changes a table writes its new
+contents as the next version (``<root>/<name>/version=<n>``) and readers take
+the highest version. A failed write leaves the previous version current, a
+replayed write of the same version replaces only what that version wrote, and
+nothing is ever deleted - old versions stay for audit until an operator
+expires them. With a table format such as Delta or Iceberg on the cluster,
+``MERGE INTO`` replaces this.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def table_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}"
+
+
+def _fs_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(p))
+
+
+def versions(spark: SparkSession, root: str, name: str) -> list[int]:
+    """Version numbers written so far (ascending); lists directories only."""
+    path = table_path(root, name)
+    if not _fs_exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for st in fs.listStatus(p):
+        n = st.getPath().getName()
+        if st.isDirectory() and n.startswith("version=") and _fs_exists(
+            spark, f"{path}/{n}/_SUCCESS"
+        ):
+            out.append(int(n.split("=", 1)[1]))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, root: str, name: str) -> int | None:
+    v = versions(spark, root, name)
+    return v[-1] if v else None
+
+
+def read_version(spark: SparkSession, root: str, name: str, version: int,
+                 schema=None) -> DataFrame:
+    """One version of a table; give ``schema`` when it may hold no rows."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{table_path(root, name)}/version={int(version)}")
+
+
+def read_latest(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
+    """The current contents of a table, or None when it was never written."""
+    v = latest_version(spark, root, name)
+    if v is None:
+        return None
+    return read_version(spark, root, name, v, schema)
+
+
+def write_version(df: DataFrame, root: str, name: str, version: int,
+                  partition_by: tuple[str, ...] = ()) -> str:
+    """Write ``df`` as version ``version`` of the table; returns its path."""
+    path = f"{table_path(root, name)}/version={int(version)}"
+    w = df.write.mode("overwrite")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return path
+
+
+def next_version(spark: SparkSession, root: str, name: str) -> int:
+    v = latest_version(spark, root, name)
+    return 0 if v is None else v + 1
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    return df.agg(F.count(F.lit(1)).alias("row_count"))

@@ -22,10 +22,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "UTC")
         .getOrCreate()
     )
-    if not s.conf.get("spark.checkpoint.dir", None):
-        ckpt = str(tmp_path_factory.mktemp("checkpoints"))
-        s.conf.set("spark.checkpoint.dir", ckpt)
-        s.sparkContext.setCheckpointDir(ckpt)
+    if not s.conf.get("spark.checkpoint.dir", None) and not s.sparkContext.getCheckpointDir():
+        s.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     s.sparkContext.setLogLevel("ERROR")
     yield s
     s.stop()
