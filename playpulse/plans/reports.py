@@ -108,15 +108,13 @@ def headline_kpis(wide_session: DataFrame, wide_engagement: DataFrame, slot_qual
     mean slot quality (all time) and the period length in days."""
     prior = period.prior
     s_day = F.to_date("hour_bucket")
-    sessions = filter_countries(wide_session, countries).agg(
-        F.count_if(period.holds(s_day)).alias("sessions"),
-        F.count_if(prior.holds(s_day)).alias("prev_sessions"),
-    )
+    sessions = filter_countries(wide_session, countries).select(
+        period.holds(s_day).alias("_now"), prior.holds(s_day).alias("_before")
+    ).agg(F.count_if("_now").alias("sessions"), F.count_if("_before").alias("prev_sessions"))
     e_day = F.to_date("occurred_at")
-    plays = filter_countries(wide_engagement.where(is_play()), countries).agg(
-        F.count_if(period.holds(e_day)).alias("plays"),
-        F.count_if(prior.holds(e_day)).alias("prev_plays"),
-    )
+    plays = filter_countries(wide_engagement.where(is_play()), countries).select(
+        period.holds(e_day).alias("_now"), prior.holds(e_day).alias("_before")
+    ).agg(F.count_if("_now").alias("plays"), F.count_if("_before").alias("prev_plays"))
     quality = slot_quality.agg(F.avg("slot_quality_score").alias("avg_slot_quality"))
 
     def change(now: str, before: str) -> Column:

@@ -23,22 +23,58 @@ from playpulse.sources import landing
 from playpulse.sources.bronze import BRONZE_SCHEMA, read_all_bronze, read_bronze, read_topic
 from playpulse.streaming import landing as streaming_landing
 from playpulse.sources.topics import (
-    BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SEARCH, SESSION, TILE,
+    BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SEARCH, SESSION, TILE, TOPICS,
 )
 
 
 class Layers:
-    """Lazily built silver and gold frames over one bronze folder."""
+    """Silver and gold frames over one bronze folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Silver tables feed several KPIs each (and their global bounds), so each
+    one is computed once and written to the session's shared scratch folder
+    (``spark.checkpoint.dir``), then read back: parsing runs once, later
+    stages read only the columns they need, and a lost executor recomputes
+    from the written table instead of re-parsing bronze.
+    """
+
+    # Written tables of this process, by scratch folder, bronze folder, table
+    # and the size and modification time of the bronze files it was built
+    # from, so an unchanged input is refined once and a changed one again.
+    _written: dict[tuple, str] = {}
+
+    def __init__(self, spark: SparkSession, root: str, materialize: bool = True):
         self.spark = prepare_session(spark)
         self.root = root
+        self.materialize = materialize
 
     def bronze(self, topic: str) -> DataFrame:
         return read_topic(self.spark, self.root, topic)
 
+    def _input_stamp(self) -> tuple:
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        stamp = []
+        for t in TOPICS:
+            p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{t.raw_table}.parquet")
+            st = p.getFileSystem(conf).getFileStatus(p)
+            stamp.append((t.raw_table, st.getLen(), st.getModificationTime()))
+        return tuple(stamp)
+
+    def stored(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written once to the shared scratch folder and read back."""
+        if not self.materialize:
+            return df
+        scratch = scratch_root(self.spark)
+        key = (scratch, self.root, name, self._input_stamp())
+        path = Layers._written.get(key)
+        if path is None:
+            path = f"{scratch}/silver-{uuid.uuid4().hex}/{name}"
+            df.write.mode("errorifexists").parquet(path)
+            Layers._written[key] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def silver(self, topic: str) -> DataFrame:
-        return silver.silver_events(self.bronze(topic), topic)
+        return self.stored(silver.silver_events(self.bronze(topic), topic), f"silver_{topic}")
 
     @cached_property
     def sessions(self) -> DataFrame:
@@ -73,7 +109,7 @@ class Layers:
         labelled = attribution.label_engagements(
             self.unlabelled_engagements, self.searches, self.notifications, self.tiles
         )
-        return labelled.select(*silver.silver_columns(ENGAGEMENT))
+        return self.stored(labelled.select(*silver.silver_columns(ENGAGEMENT)), "silver_labelled")
 
     # gold: dimensions, facts and wide views
     @cached_property
@@ -203,27 +239,27 @@ def silver_envelope(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).sessions
+    return Layers(spark, root, materialize=False).sessions
 
 
 def silver_searches(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).searches
+    return Layers(spark, root, materialize=False).searches
 
 
 def silver_browses(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).browses
+    return Layers(spark, root, materialize=False).browses
 
 
 def silver_tiles(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).tiles
+    return Layers(spark, root, materialize=False).tiles
 
 
 def silver_commerce(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).commerce
+    return Layers(spark, root, materialize=False).commerce
 
 
 def silver_notifications(spark: SparkSession, root: str) -> DataFrame:
-    return Layers(spark, root).notifications
+    return Layers(spark, root, materialize=False).notifications
 
 
 def silver_engagements(spark: SparkSession, root: str) -> DataFrame:
