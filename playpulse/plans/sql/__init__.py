@@ -1,5 +1,10 @@
-"""Reference SQL (DuckDB dialect) for KPIs, over silver tables registered as
-views under their names; the tests run it beside the Spark jobs."""
+"""Reference SQL (DuckDB dialect) for the jobs, used by the tests.
+
+``silver_from_bronze`` is a list of common table expressions that rebuilds
+the silver tables (``silver_sessions`` ... ``silver_engagements``) from the
+bronze tables; the KPI statements read tables of those names. ``over_bronze``
+joins the two into one statement that reads only bronze.
+"""
 
 from __future__ import annotations
 
@@ -8,3 +13,11 @@ from importlib import resources
 
 def statement(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
+def over_bronze(body: str) -> str:
+    """``body`` (a statement over silver table names) as one statement over
+    the bronze tables."""
+    ctes = "\n".join(l for l in statement("silver_from_bronze").splitlines()
+                     if not l.startswith("--"))
+    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
