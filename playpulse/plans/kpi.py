@@ -15,6 +15,7 @@ from playpulse.functions.time import minutes_between
 from playpulse.operators.band import band_join
 from playpulse.operators.nearest import first_within
 from playpulse.operators.ordering import number_in_time_order
+from playpulse.operators.pair_stats import forward_band_stats, histogram_median
 from playpulse.operators.scaling import global_bounds, minmax_term
 from playpulse.plans.silver import is_play
 
@@ -113,15 +114,7 @@ def exposure_decay(tiles: DataFrame) -> DataFrame:
     ).orderBy("exposure_seq")
 
 
-def _plays_for_notifications(engagements: DataFrame) -> DataFrame:
-    return engagements.where(F.col("action") == "play").select(
-        F.col("event_id").alias("play_event_id"),
-        F.col("user_id").alias("_p_user"),
-        F.col("occurred_at").alias("play_at"),
-    )
-
-
-def _notification_funnel(rows: DataFrame, weight: Column | None = None) -> DataFrame:
+def _notification_funnel(rows: DataFrame) -> DataFrame:
     g = rows.groupBy(F.to_date("occurred_at").alias("sent_date")).agg(
         F.count(F.lit(1)).alias("notif_sent"),
         F.count("opened_ts").alias("notif_opened"),
@@ -130,6 +123,10 @@ def _notification_funnel(rows: DataFrame, weight: Column | None = None) -> DataF
         F.median(minutes_between(F.col("occurred_at"), F.col("play_at"))).cast("double")
         .alias("median_minutes_to_play"),
     )
+    return _funnel_rates(g)
+
+
+def _funnel_rates(g: DataFrame) -> DataFrame:
     return g.select(
         "sent_date", "notif_sent", "notif_opened", "notif_cta_clicked", "plays_within_24h",
         "median_minutes_to_play",
@@ -142,13 +139,29 @@ def _notification_funnel(rows: DataFrame, weight: Column | None = None) -> DataF
 
 def notification_to_play(notifications: DataFrame, engagements: DataFrame) -> DataFrame:
     """Daily notification funnel; each notification counts once per play of
-    the same user within 24 h of its send (occurred_at), or once unmatched."""
+    the same user within 24 h of its send (occurred_at), or once unmatched.
+
+    The figures are sums over (notification, play) pairs, but no pair is
+    formed: each notification's pair count and the per-day histogram of
+    minutes to play come from per-minute play counts (``operators.pair_stats``),
+    so a user with many notifications and plays costs minutes, not pairs.
+    """
     n = notifications.select("event_id", "user_id", "occurred_at", "opened_ts", "cta_clicked")
-    pairs = band_join(
-        n, _plays_for_notifications(engagements), ["user_id"], ["_p_user"],
-        "occurred_at", "play_at", 0, PLAY_HORIZON_S, how="left", left_row_id="event_id",
+    plays = engagements.where(F.col("action") == "play").select("user_id", "occurred_at")
+    day = F.to_date("occurred_at")
+    counts, hist = forward_band_stats(n, ["user_id"], "occurred_at", "event_id", day,
+                                      plays, ["user_id"], "occurred_at", PLAY_HORIZON_S // 60)
+    rows = counts.withColumn("_w", F.greatest(F.col("pairs"), F.lit(1)))
+    g = rows.groupBy(day.alias("sent_date")).agg(
+        F.sum("_w").cast("long").alias("notif_sent"),
+        F.sum(F.when(F.col("opened_ts").isNotNull(), F.col("_w")).otherwise(0)).cast("long").alias("notif_opened"),
+        F.sum(F.when(F.col("cta_clicked"), F.col("_w")).otherwise(0)).cast("long").alias("notif_cta_clicked"),
+        F.sum("pairs").cast("long").alias("plays_within_24h"),
     )
-    return _notification_funnel(pairs)
+    med = histogram_median(hist).select(F.col("_group").alias("sent_date"),
+                                        F.col("median").alias("median_minutes_to_play"))
+    g = g.join(med, g["sent_date"].eqNullSafe(med["sent_date"]), "left").drop(med["sent_date"])
+    return _funnel_rates(g)
 
 
 def notification_to_play_nearest(notifications: DataFrame, engagements: DataFrame) -> DataFrame:

@@ -96,3 +96,30 @@ def test_upsert_replaces_inserts_and_preserves(spark):
     assert out == {"a": (1, "x"), "b": (20, None), "c": (3, "z"), "d": (40, "new")}
     again = upsert(upsert(target, batch, ["k"]), batch, ["k"])
     assert sorted(again.collect()) == sorted(upsert(target, batch, ["k"]).collect())
+
+
+def test_forward_band_stats_edges_and_hot_key(spark):
+    from playpulse.operators.pair_stats import forward_band_stats, histogram_median
+
+    s = dt.datetime(2024, 1, 1, 10, 0, 30, tzinfo=UTC)
+    day = dt.timedelta(days=1)
+    left = [("n1", "u", s), ("n2", "u", s + dt.timedelta(seconds=10)), ("n3", None, s), ("n4", "v", None)]
+    right = [("u", s - dt.timedelta(seconds=1)), ("u", s), ("u", s + dt.timedelta(minutes=7)),
+             ("u", s + day), ("u", s + day + dt.timedelta(seconds=1)), ("v", s)]
+    right += [("u", s + dt.timedelta(hours=3, seconds=i)) for i in range(50)]  # one busy minute
+    lf = spark.createDataFrame(left, "id string, k string, t timestamp")
+    rf = spark.createDataFrame(right, "k string, t timestamp")
+    counts, hist = forward_band_stats(lf, ["k"], "t", "id", F.lit("all"), rf, ["k"], "t", 24 * 60)
+    got = {r.id: r.pairs for r in counts.collect()}
+    want, diffs = {}, []
+    for lid, lk, lt in left:
+        hits = [rt for rk, rt in right if lk is not None and rk == lk and lt is not None and lt <= rt <= lt + day]
+        want[lid] = len(hits)
+        diffs += [int((rt.replace(second=0) - lt.replace(second=0)).total_seconds() // 60) for rt in hits]
+    assert got == want
+    h = {r.minutes: r.pairs for r in hist.collect()}
+    assert h == {d: diffs.count(d) for d in set(diffs)}
+    diffs.sort()
+    n = len(diffs)
+    med = (diffs[(n + 1) // 2 - 1] + diffs[n // 2]) / 2
+    assert histogram_median(hist).first().median == med
