@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from playpulse.operators.keys import spread_null_key
 
-_HOUR = 3600 * 1_000_000
+_BUCKET = 60 * 1_000_000
 
 
 def first_within(
@@ -20,13 +20,13 @@ def first_within(
     """Adds ``out``: the earliest ``right_ts`` of a right row with equal keys
     (NULL never equal) in [left_ts, left_ts + horizon], or NULL.
 
-    Hour buckets make it exact and skew-proof. Within the left row's own hour
-    a running minimum over (keys, hour) finds the first right time at or
-    after it; for later hours the per-(keys, hour) minimum of the right side
-    - one row per key and hour, however hot the key - is scanned over the
-    next ``ceil(horizon / 1 h)`` hours by a range window.
+    Minute buckets make it exact and skew-proof. Within the left row's own
+    minute a running minimum over (keys, minute) finds the first right time
+    at or after it; for later minutes the per-(keys, minute) minimum of the
+    right side - one row per key and minute, however hot the key - is scanned
+    over the next ``ceil(horizon / 1 min)`` minutes by a range window.
     """
-    span = -(-int(horizon_s) * 1_000_000 // _HOUR)
+    span = -(-int(horizon_s) * 1_000_000 // _BUCKET)
     ks = [f"_nk{i}" for i in range(len(left_keys))]
     r = right.select(
         *[F.col(c).cast("string").alias(k) for c, k in zip(right_keys, ks)],
@@ -34,16 +34,16 @@ def first_within(
     ).where(F.col("_t").isNotNull())
     for k in ks:
         r = r.where(F.col(k).isNotNull())
-    r = r.withColumn("_h", F.floor(F.unix_micros("_t") / F.lit(_HOUR)).cast("long"))
+    r = r.withColumn("_h", F.floor(F.unix_micros("_t") / F.lit(_BUCKET)).cast("long"))
 
     l = left.select(
         F.col(left_id).alias("_id"),
         *[spread_null_key(F.col(c), F.col(left_id)).alias(k) for c, k in zip(left_keys, ks)],
         F.col(left_ts).alias("_t"),
     ).where(F.col("_t").isNotNull())
-    l = l.withColumn("_h", F.floor(F.unix_micros("_t") / F.lit(_HOUR)).cast("long"))
+    l = l.withColumn("_h", F.floor(F.unix_micros("_t") / F.lit(_BUCKET)).cast("long"))
 
-    # Same hour: union both sides; at equal times the left row sorts first so
+    # Same minute: union both sides; at equal times the left row sorts first so
     # a right row at exactly left_ts counts.
     both = l.select("_id", *ks, "_t", "_h", F.lit(0).alias("_side")).unionByName(
         r.select(F.lit(None).cast(left.schema[left_id].dataType).alias("_id"),
@@ -56,7 +56,7 @@ def first_within(
         .select("_id", *ks, "_t", "_h", "_first")
     )
 
-    # Later hours: minimum per (keys, hour), scanned over the next `span` hours.
+    # Later minutes: minimum per (keys, minute), scanned over the next `span` minutes.
     per_hour = r.groupBy(*ks, "_h").agg(F.min("_t").alias("_m"))
     asks = l.select(*ks, "_h").distinct().withColumn("_m", F.lit(None).cast("timestamp"))
     later_w = Window.partitionBy(*ks).orderBy("_h").rangeBetween(1, span)
