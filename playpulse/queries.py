@@ -114,7 +114,7 @@ class Layers:
     # gold: dimensions, facts and wide views
     @cached_property
     def dim_user(self) -> DataFrame:
-        return star.dim_user(self.sessions)
+        return self.stored(star.dim_user(self.sessions), "dim_user")
 
     @cached_property
     def dim_content(self) -> DataFrame:
@@ -137,8 +137,9 @@ class Layers:
     def event_hours(self) -> DataFrame:
         """dim_time without attribution: hours only depend on event times,
         so the engagement labels are not needed to build it."""
-        return star.dim_time(self.sessions, self.unlabelled_engagements, self.tiles,
-                             self.searches, self.notifications, self.commerce)
+        hours = star.dim_time(self.sessions, self.unlabelled_engagements, self.tiles,
+                              self.searches, self.notifications, self.commerce)
+        return self.stored(hours, "event_hours")
 
     def fact(self, name: str) -> DataFrame:
         return {

@@ -3,7 +3,7 @@
 Parquet has no MERGE or DELETE, so a job that changes a table writes its new
 contents as the next version (``<root>/<name>/version=<n>``) and readers take
 the highest version. A failed write leaves the previous version current, a
-replayed write of the same version replaces only what that version wrote, and
+replayed write of the same version finds it complete and leaves it, and
 nothing is ever deleted - old versions stay for audit until an operator
 expires them. With a table format such as Delta or Iceberg on the cluster,
 ``MERGE INTO`` replaces this.
@@ -64,14 +64,30 @@ def read_latest(spark: SparkSession, root: str, name: str, schema=None) -> DataF
     return read_version(spark, root, name, v, schema)
 
 
+def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> bool:
+    """Write ``df`` to ``path`` unless a completed write is already there.
+
+    A retried job or replayed micro-batch finds the ``_SUCCESS`` marker of
+    the earlier attempt and skips (its output is the same); a folder left by
+    a crashed attempt holds only uncommitted temporary files, which readers
+    ignore, so the new attempt appends next to them. Nothing is deleted.
+    Returns whether this call wrote.
+    """
+    spark = df.sparkSession
+    if _fs_exists(spark, f"{path}/_SUCCESS"):
+        return False
+    w = df.write.mode("append")
+    if partition_by:
+        w = w.partitionBy(*partition_by)
+    w.parquet(path)
+    return True
+
+
 def write_version(df: DataFrame, root: str, name: str, version: int,
                   partition_by: tuple[str, ...] = ()) -> str:
     """Write ``df`` as version ``version`` of the table; returns its path."""
     path = f"{table_path(root, name)}/version={int(version)}"
-    w = df.write.mode("overwrite")
-    if partition_by:
-        w = w.partitionBy(*partition_by)
-    w.parquet(path)
+    write_once(df, path, partition_by)
     return path
 
 

@@ -38,6 +38,7 @@ def test_event_time_forms(spark):
 
 
 def test_complete_json_only(spark):
+    # Made-up messages, several deliberately malformed.
     cases = {
         '{"a":1}': True, '[{"a":1}]': True, "null": True, '"s"': True, "3": True,
         '{"a":1} x': False, '{"a":1}}': False, '{"a":1}] x': False, '{"a":1},{"b":2}': False,

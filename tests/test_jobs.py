@@ -46,6 +46,7 @@ def test_land_bronze_restart_lands_nothing_twice(spark, tmp_path):
     src = run_dir(spark, "messages")
     rows = [(json.dumps({"event_id": f"e{i}"}), dt.datetime(2024, 1, 1, tzinfo=UTC), "behav.search", 0, i)
             for i in range(5)]
+    # Made-up malformed message and unknown topic.
     rows += [("{bad", dt.datetime(2024, 1, 1, tzinfo=UTC), "behav.search", 0, 5),
              ("{}", dt.datetime(2024, 1, 1, tzinfo=UTC), "behav.unknown", 0, 0)]
     spark.createDataFrame(rows, BRONZE_SCHEMA).write.parquet(f"{src}/part=1")
