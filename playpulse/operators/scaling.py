@@ -9,17 +9,21 @@ from pyspark.sql import functions as F
 
 
 def global_bounds(df: DataFrame, columns: Sequence[str]) -> dict[str, tuple[Column, Column]]:
-    """Min and max of each column over all of ``df``, as scalar subqueries.
+    """Min and max of each column over all of ``df``, as constants.
 
-    The aggregate runs once (partial per task, one row at the end) and its
-    values are folded into the consuming plan as constants - no join and no
-    single-partition window.
+    One aggregate job (partial per task, a single row at the end) computes
+    all bounds; they enter the scoring plan as literals, so the bounded input
+    is evaluated once more at most - no join, no single-partition window and
+    no repeated subquery per bound.
     """
-    bounds = df.select(
-        F.struct(*[F.min(c).alias(f"lo_{c}") for c in columns],
-                 *[F.max(c).alias(f"hi_{c}") for c in columns]).alias("b")
-    ).scalar()
-    return {c: (bounds[f"lo_{c}"], bounds[f"hi_{c}"]) for c in columns}
+    row = df.agg(*[F.min(c).alias(f"lo_{c}") for c in columns],
+                 *[F.max(c).alias(f"hi_{c}") for c in columns]).first()
+    types = dict(df.dtypes)
+
+    def lit(v, c):
+        return F.lit(v).cast(types[c])
+
+    return {c: (lit(row[f"lo_{c}"], c), lit(row[f"hi_{c}"], c)) for c in columns}
 
 
 def minmax_term(x: Column, lo: Column, hi: Column) -> Column:

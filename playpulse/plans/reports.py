@@ -76,10 +76,12 @@ class Period:
         return F.coalesce(day.between(self.start, self.end), F.lit(False))
 
 
-def default_period(dim_time: DataFrame, days: int = 30) -> Period:
-    """[M - days, M] with M the latest event date (a scalar subquery)."""
-    m = dim_time.select(F.max("occurred_date")).scalar()
-    return Period(F.date_sub(m, days), m)
+def default_period(dim_time: DataFrame, days: int = 30,
+                   as_of: dt.date = DEFAULT_AS_OF) -> Period:
+    """[M - days, M] with M the latest event date (``as_of`` when there is
+    none). M is one aggregate row, read once and used as a constant."""
+    m = dim_time.agg(F.max("occurred_date")).first()[0] or as_of
+    return Period(F.date_sub(F.lit(m), days), F.lit(m))
 
 
 def fixed_period(start: dt.date, end: dt.date) -> Period:
@@ -121,10 +123,14 @@ def headline_kpis(wide_session: DataFrame, wide_engagement: DataFrame, slot_qual
         return F.when(F.col(before) != 0,
                       100.0 * (F.col(now) - F.col(before)) / F.col(before))
 
-    return sessions.select(
-        F.col("sessions"), plays.select("plays").scalar().alias("plays"),
-        F.col("prev_sessions"), plays.select("prev_plays").scalar().alias("prev_plays"),
-        quality.scalar().alias("avg_slot_quality"),
+    # Three one-row frames side by side: stack them and take each column's
+    # only non-NULL value.
+    cols = ["sessions", "prev_sessions", "plays", "prev_plays", "avg_slot_quality"]
+    def widen(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c) if c in df.columns else F.lit(None).alias(c) for c in cols])
+    one = widen(sessions).unionByName(widen(plays), allowMissingColumns=False).unionByName(widen(quality))
+    return one.agg(
+        *[F.max(c).cast("long").alias(c) for c in cols[:4]], F.max("avg_slot_quality").alias("avg_slot_quality")
     ).select(
         "sessions", "plays", "prev_sessions", "prev_plays",
         change("sessions", "prev_sessions").alias("sessions_change_pct"),
@@ -274,13 +280,13 @@ def friction_cvr_trend(recent: DataFrame) -> DataFrame:
 
 def friction_trend(recent: DataFrame) -> DataFrame:
     daily = recent.groupBy("day_date").agg(F.avg("avg_friction_score").alias("avg_friction_score"))
-    stats = daily.agg(F.avg("avg_friction_score").alias("m"), F.min("avg_friction_score").alias("lo"),
-                      F.max("avg_friction_score").alias("hi"))
+    # One row per day of at most ``limit`` rows: a global window is small.
+    days = Window.partitionBy()
     return daily.select(
         "day_date", "avg_friction_score",
-        stats.select("m").scalar().alias("mean_over_days"),
-        stats.select("lo").scalar().alias("min_over_days"),
-        stats.select("hi").scalar().alias("max_over_days"),
+        F.avg("avg_friction_score").over(days).alias("mean_over_days"),
+        F.min("avg_friction_score").over(days).alias("min_over_days"),
+        F.max("avg_friction_score").over(days).alias("max_over_days"),
     )
 
 
@@ -291,6 +297,7 @@ def surface_breakdown(recent: DataFrame) -> DataFrame:
         F.avg("cvr_adj_friction").alias("avg_cvr_adj"),
         F.sum("impressions").cast("long").alias("impressions"),
     )
-    across = per.select(F.avg("avg_cvr_adj")).scalar()
+    # One row per surface: a global window is small.
+    across = F.avg("avg_cvr_adj").over(Window.partitionBy())
     return per.select("*", across.alias("across_surfaces_cvr_adj")).orderBy(
         F.col("avg_cvr_adj").desc_nulls_last(), F.col("surface").asc_nulls_last())
