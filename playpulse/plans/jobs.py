@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.operators.upsert import upsert
-from playpulse.plans import attribution, kpi, reports, silver, star
+from playpulse.plans import attribution, kpi, reports, retention, silver, star
+from playpulse.plans.messages import rejected_messages
 from playpulse.session import prepare_session
 from playpulse.sources import snapshots
-from playpulse.sources.topics import ENGAGEMENT, TOPICS
+from playpulse.sources.topics import BY_POLICY, ENGAGEMENT, TOPICS
 
 
 def backfill_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) -> DataFrame:
@@ -188,3 +189,48 @@ def dashboard_refresh(spark: SparkSession, silver_tables: dict[str, DataFrame],
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+def quarantine(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
+    """Write the refused bronze rows, with their reason, as the next version
+    of the ``rejected_messages`` table under ``root``; returns it."""
+    version = snapshots.next_version(spark, root, "rejected_messages")
+    rejected = rejected_messages(bronze)
+    snapshots.write_version(rejected, root, "rejected_messages", version)
+    return snapshots.read_version(spark, root, "rejected_messages", version, rejected.schema)
+
+
+def purge_expired(spark: SparkSession, silver_root: str, policy: DataFrame, as_of,
+                  run_at, policy_root: str) -> DataFrame:
+    """Daily retention: for enabled policies, write each silver table's next
+    version without rows older than its cutoff (NULL dates stay), then the
+    next policy version with ``last_cleanup_ts = run_at`` for enabled tables.
+    Returns the purge report."""
+    prepare_session(spark)
+    stored = read_silver(spark, silver_root)
+    report = retention.apply_retention(spark, policy, stored, as_of)
+    for row in policy.collect():
+        topic = BY_POLICY.get(row["table_name"])
+        if topic is None or not row["enabled"]:
+            continue
+        kept = retention.purge(stored[topic.silver], as_of, int(row["retention_days"]))
+        version = snapshots.next_version(spark, silver_root, topic.silver)
+        snapshots.write_version(kept, silver_root, topic.silver, version, ("occurred_date",))
+    version = snapshots.next_version(spark, policy_root, "retention_config")
+    snapshots.write_version(retention.stamp_policy(policy, run_at), policy_root, "retention_config", version)
+    return report
+
+
+def reattribute_stored(spark: SparkSession, silver_root: str) -> DataFrame:
+    """The six-hourly repair: relabel stored engagements whose label is NULL
+    or 'unknown' from the current silver tables, keep real labels, and write
+    the result as the next version of ``silver_engagements``. Returns the
+    (event_id, play_source, changed) rows."""
+    prepare_session(spark)
+    s = read_silver(spark, silver_root)
+    out = attribution.reattribute(s["silver_engagements"], s["silver_searches"],
+                                  s["silver_notifications"], s["silver_tiles"])
+    version = snapshots.next_version(spark, silver_root, "silver_engagements")
+    snapshots.write_version(out.select(*silver.silver_columns(ENGAGEMENT)), silver_root,
+                            "silver_engagements", version, ("occurred_date",))
+    return out.select("event_id", "play_source", "changed")

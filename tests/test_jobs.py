@@ -127,3 +127,22 @@ def test_report_periods(spark):
     empty = spark.createDataFrame([], "occurred_date date")
     b = reports.date_bounds(empty, dt.date(2024, 4, 1)).first()
     assert (b.min_date, b.max_date) == (dt.date(2024, 3, 2), dt.date(2024, 4, 1))
+
+
+def test_stored_repair_and_purge(spark):
+    root, policy_root = run_dir(spark, "silver"), run_dir(spark, "policy")
+    jobs.backfill_silver(spark, read_all_bronze(spark, data_dir("odd")), root)
+    before = {r.event_id: r.play_source for r in jobs.read_silver(spark, root)["silver_engagements"].collect()}
+    changed = jobs.reattribute_stored(spark, root).where("changed").count()
+    assert changed == 0
+    after = {r.event_id: r.play_source for r in jobs.read_silver(spark, root)["silver_engagements"].collect()}
+    assert after == before
+    policy = spark.read.parquet(f"{data_dir('odd')}/retention_config.parquet")
+    as_of = dt.date(2024, 4, 1)
+    report = {r.table_name: r for r in jobs.purge_expired(
+        spark, root, policy, as_of, dt.datetime(2024, 4, 1, 2, tzinfo=UTC), policy_root).collect()}
+    tiles = jobs.read_silver(spark, root)["silver_tiles"]
+    assert tiles.count() == report["TILE_IMPRESSION"].rows_kept
+    assert tiles.where(F.col("occurred_date") < F.lit(report["TILE_IMPRESSION"].cutoff_date)).count() == 0
+    stamped = snapshots.read_latest(spark, policy_root, "retention_config")
+    assert stamped.where("enabled and last_cleanup_ts is null").count() == 0
