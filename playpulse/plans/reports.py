@@ -88,6 +88,27 @@ def fixed_period(start: dt.date, end: dt.date) -> Period:
     return Period(F.lit(start), F.lit(end))
 
 
+def preset_period(bounds: DataFrame, preset: str, start: dt.date | None = None,
+                  end: dt.date | None = None) -> Period:
+    """The date range of a dashboard preset (see ``report_periods``), or a
+    custom [start, end] with ``preset='custom'``."""
+    if preset == "custom":
+        return fixed_period(start, end)
+    row = report_periods(bounds.sparkSession, bounds).where(F.col("preset") == preset).first()
+    if row is None:
+        raise ValueError(f"unknown preset {preset!r}")
+    return fixed_period(row["start_date"], row["end_date"])
+
+
+def filter_period(df: DataFrame, time_col: str, period: Period, countries=(),
+                  prior: bool = False) -> DataFrame:
+    """Rows whose UTC date of ``time_col`` lies in the period (or in the
+    equally long period just before it, with ``prior``), and whose country
+    is listed (NULL shown as 'unknown'; all when empty)."""
+    p = period.prior if prior else period
+    return filter_countries(df.where(p.holds(F.to_date(time_col))), countries)
+
+
 def country_options(dim_user: DataFrame) -> DataFrame:
     return (
         dim_user.select(F.coalesce("country", F.lit("unknown")).alias("country"))

@@ -146,3 +146,14 @@ def test_stored_repair_and_purge(spark):
     assert tiles.where(F.col("occurred_date") < F.lit(report["TILE_IMPRESSION"].cutoff_date)).count() == 0
     stamped = snapshots.read_latest(spark, policy_root, "retention_config")
     assert stamped.where("enabled and last_cleanup_ts is null").count() == 0
+
+
+def test_preset_and_filter_period(spark):
+    bounds = spark.createDataFrame([(dt.date(2024, 1, 1), dt.date(2024, 3, 15))], "min_date date, max_date date")
+    p = reports.preset_period(bounds, "last_7_days")
+    days = spark.createDataFrame(
+        [(dt.datetime(2024, 3, d, 12, tzinfo=UTC), c) for d in range(1, 16) for c in ("NZ", None)],
+        "t timestamp, country string")
+    assert reports.filter_period(days, "t", p).count() == 16
+    assert reports.filter_period(days, "t", p, countries=["unknown"]).count() == 8
+    assert reports.filter_period(days, "t", p, prior=True).count() == 14
