@@ -9,6 +9,7 @@ micro-batches and tests.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,6 +77,14 @@ class Layers:
     def silver(self, topic: str) -> DataFrame:
         return self.stored(silver.silver_events(self.bronze(topic), topic), f"silver_{topic}")
 
+    def warm(self, names=("sessions", "searches", "browses", "tiles", "commerce",
+                          "notifications", "unlabelled_engagements")) -> "Layers":
+        """Materialize independent tables at once: each is a small job on its
+        own, so submitting them together keeps every task slot busy."""
+        with ThreadPoolExecutor(max_workers=len(names)) as pool:
+            list(pool.map(lambda n: getattr(self, n), names))
+        return self
+
     @cached_property
     def sessions(self) -> DataFrame:
         return self.silver(SESSION)
