@@ -85,7 +85,7 @@ def latest_first() -> list[Column]:
     ]
 
 
-def _read_field(doc: Column, name: str, kind: str) -> Column:
+def _read_field(doc: Column, name: str, kind: str, text: Column | None = None) -> Column:
     path = f"$.{name}"
     if kind == "text":
         c = J.text_field(doc, path)
@@ -100,7 +100,15 @@ def _read_field(doc: Column, name: str, kind: str) -> Column:
     elif kind == "country":
         c = F.upper(F.nullif(J.text_field(doc, path), F.lit("")))
     elif kind == "json":
-        c = J.json_text_field(doc, path)
+        # Cut from the message text, so the nested value keeps the sender's
+        # key order (the VARIANT form sorts object keys).
+        as_variant = J.json_text_field(doc, path)
+        if text is not None:
+            # Strings come back unquoted from the text path; keep those as JSON.
+            is_string = F.startswith(as_variant, F.lit('"'))
+            c = F.when(is_string, as_variant).when(as_variant.isNotNull(), F.get_json_object(text, path))
+        else:
+            c = as_variant
     else:
         raise ValueError(kind)
     return c.alias(name)
@@ -124,7 +132,6 @@ def usable_rows(bronze: DataFrame) -> DataFrame:
         .where(F.col("_doc").isNotNull() & J.is_object_text(F.col("_text")))
         .withColumn("event_id", event_id_of(F.col("_doc")))
         .where(F.col("event_id") != "")
-        .drop("_text")
     )
 
 
@@ -133,7 +140,8 @@ def envelope(usable: DataFrame, topic: str | None = None) -> DataFrame:
     ``topic`` when given. Keeps the bronze metadata used for dedup."""
     doc = F.col("_doc")
     occurred = parse_event_time(J.string_typed_field(doc, "$.occurred_at"))
-    payload = [_read_field(doc, n, k) for n, k in PAYLOADS[topic]] if topic else []
+    text = F.col("_text")
+    payload = [_read_field(doc, n, k, text) for n, k in PAYLOADS[topic]] if topic else []
     return (
         usable.select(
             "src_topic", "src_partition", "src_offset", "data",

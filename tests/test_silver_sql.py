@@ -22,7 +22,7 @@ def bronze_con(folder):
 @pytest.mark.parametrize("table", [t.silver for t in TOPICS])
 def test_silver_matches_reference_sql(spark, folder, table):
     df = getattr(Q, table)(spark, data_dir(folder))
-    cols = [c for c in df.columns if c != "extra"]
+    cols = df.columns
     want = rows_of_duck(bronze_con(data_dir(folder)), over_bronze(f"SELECT * FROM {table}"), cols)
     assert_same(rows_of_spark(df, cols), want)
 
