@@ -157,3 +157,25 @@ def test_preset_and_filter_period(spark):
     assert reports.filter_period(days, "t", p).count() == 16
     assert reports.filter_period(days, "t", p, countries=["unknown"]).count() == 8
     assert reports.filter_period(days, "t", p, prior=True).count() == 14
+
+
+def test_change_feed_delivers_each_landed_row_once(spark):
+    src, out, ckpt = run_dir(spark, "messages"), run_dir(spark, "bronze"), run_dir(spark, "ckpt")
+    rows = [(json.dumps({"event_id": f"e{i}"}), dt.datetime(2024, 1, 1, tzinfo=UTC), "behav.browse", 0, i)
+            for i in range(4)]
+    spark.createDataFrame(rows, BRONZE_SCHEMA).write.parquet(f"{src}/p=1")
+    stream = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
+    stream_landing.land_bronze(stream.select("data", "src_topic", "src_partition", "src_offset"),
+                               out, ckpt, processing_time=None).awaitTermination()
+    feed_ckpt, seen = run_dir(spark, "feed"), []
+
+    def drain():
+        q = (stream_landing.read_changes(spark, out).writeStream
+             .option("checkpointLocation", feed_ckpt)
+             .foreachBatch(lambda df, _bid: seen.extend(r.src_offset for r in df.collect()))
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    drain()
+    drain()
+    assert sorted(seen) == [0, 1, 2, 3]
