@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from playpulse.functions import json as J
 from playpulse.functions.time import clock_columns, parse_event_time
 from playpulse.operators.dedup import latest_per_key
-from playpulse.sources.bronze import BRONZE_SCHEMA
 from playpulse.plans.messages import event_id_of, with_parsed
+from playpulse.sources.bronze import BRONZE_SCHEMA
 from playpulse.sources.topics import (
     BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SEARCH, SESSION, TILE,
 )
@@ -199,9 +199,7 @@ def is_play(action: Column | None = None, stage: Column | None = None) -> Column
     return F.coalesce((action == "play") | (stage == "conversion"), F.lit(False))
 
 
-
 def silver_schema(spark, topic: str):
-    """The schema of a silver table (built from an empty bronze frame)."""
-
+    """The schema of a silver table (planned over an empty bronze frame)."""
     empty = spark.createDataFrame([], BRONZE_SCHEMA)
     return silver_events(empty, topic).schema

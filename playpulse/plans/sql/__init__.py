@@ -2,22 +2,69 @@
 
 ``silver_from_bronze`` is a list of common table expressions that rebuilds
 the silver tables (``silver_sessions`` ... ``silver_engagements``) from the
-bronze tables; the KPI statements read tables of those names. ``over_bronze``
-joins the two into one statement that reads only bronze.
+bronze tables; the other statements read tables of those names and, through
+``DEPENDS``, each other. ``over_bronze`` joins everything into one statement
+that reads only bronze.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+_FACTS = ["engagement", "tile_impression", "search", "notification", "commerce"]
+
+# Statements each statement reads, besides the silver tables.
+DEPENDS: dict[str, list[str]] = {
+    "wide_session": ["fact_session", "dim_user", "dim_device", "dim_location", "dim_time"],
+    **{f"wide_{f}": [f"fact_{f}", "dim_user", "dim_time"] for f in _FACTS},
+    "date_bounds": ["dim_time"],
+    "country_options": ["dim_user"],
+    "report_periods": ["date_bounds"],
+    "funnel_trend": ["discovery_funnel", "dim_time"],
+    "funnel_summary": ["funnel_trend"],
+    "leading_surfaces": ["funnel_trend"],
+    "best_slots": ["discovery_funnel", "dim_time"],
+    "best_slots_summary": ["best_slots"],
+    "exposure_summary": ["exposure_decay"],
+    "slot_scorecard": ["slot_quality"],
+    "slot_scorecard_summary": ["slot_scorecard"],
+    "micro_intent_by_surface": ["micro_intent", "dim_time"],
+    "time_to_value_summary": ["time_to_value", "dim_time"],
+    "recent_friction_rows": ["friction_adjusted_cvr", "dim_time"],
+    "friction_cvr_trend": ["recent_friction_rows"],
+    "friction_trend": ["recent_friction_rows"],
+    "surface_breakdown": ["recent_friction_rows"],
+    "headline_kpis": ["wide_session", "wide_engagement", "slot_quality", "dim_time"],
+}
+
 
 def statement(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def _body(name: str) -> str:
+    return "\n".join(l for l in statement(name).splitlines() if not l.startswith("--"))
+
+
+def with_dependencies(name: str) -> str:
+    """The statement of ``name`` preceded by the statements it reads."""
+    order: list[str] = []
+
+    def visit(n: str) -> None:
+        for d in DEPENDS.get(n, []):
+            visit(d)
+        if n not in order:
+            order.append(n)
+
+    visit(name)
+    deps = order[:-1]
+    if not deps:
+        return statement(name)
+    ctes = ",\n".join(f"{d} AS (\n{_body(d)}\n)" for d in deps)
+    return f"WITH {ctes}\nSELECT * FROM (\n{_body(name)}\n) AS main"
+
+
 def over_bronze(body: str) -> str:
     """``body`` (a statement over silver table names) as one statement over
     the bronze tables."""
-    ctes = "\n".join(l for l in statement("silver_from_bronze").splitlines()
-                     if not l.startswith("--"))
-    return f"WITH {ctes}\nSELECT * FROM (\n{body}\n) AS result"
+    return f"WITH {_body('silver_from_bronze')}\nSELECT * FROM (\n{body}\n) AS result"

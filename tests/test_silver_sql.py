@@ -5,7 +5,7 @@ import pytest
 
 from conftest import data_dir
 from playpulse import queries as Q
-from playpulse.plans.sql import over_bronze, statement
+from playpulse.plans.sql import over_bronze, statement, with_dependencies
 from playpulse.sources.topics import TOPICS
 from sql_check import assert_same, rows_of_duck, rows_of_spark
 
@@ -31,6 +31,11 @@ BRONZE_STATEMENTS = [
     "silver_envelope", "session_friction_inputs", "exposure_sequence", "late_arrivals",
     "dim_user", "dim_content", "dim_device", "dim_location", "dim_time", "fact_session",
     "fact_engagement", "fact_tile_impression", "fact_search", "fact_notification", "fact_commerce",
+    "wide_session", "wide_engagement", "wide_tile_impression", "wide_search", "wide_notification",
+    "wide_commerce", "date_bounds", "country_options", "report_periods", "funnel_trend",
+    "funnel_summary", "leading_surfaces", "best_slots", "best_slots_summary", "exposure_summary",
+    "slot_scorecard", "slot_scorecard_summary", "micro_intent_by_surface", "time_to_value_summary",
+    "friction_cvr_trend", "friction_trend", "surface_breakdown", "headline_kpis",
 ]
 
 
@@ -39,5 +44,5 @@ BRONZE_STATEMENTS = [
 def test_query_matches_reference_sql_over_bronze(spark, folder, name):
     df = getattr(Q, name)(spark, data_dir(folder))
     cols = df.columns
-    want = rows_of_duck(bronze_con(data_dir(folder)), over_bronze(statement(name)), cols)
+    want = rows_of_duck(bronze_con(data_dir(folder)), over_bronze(with_dependencies(name)), cols)
     assert_same(rows_of_spark(df, cols), want)
