@@ -311,6 +311,15 @@ def late_gate_report(spark: SparkSession, root: str) -> DataFrame:
     return quality.late_gate_report(read_all_bronze(spark, root))
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    prepare_session(spark)
+    return quality.quarantine_summary(read_all_bronze(spark, root))
+
+
+def playback_quality(spark: SparkSession, root: str) -> DataFrame:
+    return quality.playback_quality(Layers(spark, root).sessions)
+
+
 def retention_status(spark: SparkSession, root: str) -> DataFrame:
     layers = Layers(spark, root)
     as_of = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)

@@ -179,3 +179,11 @@ def test_change_feed_delivers_each_landed_row_once(spark):
     drain()
     drain()
     assert sorted(seen) == [0, 1, 2, 3]
+
+
+def test_quarantine_summary_counts_rejections(spark):
+    from playpulse import queries as Q
+
+    folder = data_dir("odd")
+    summary = Q.quarantine_summary(spark, folder).agg(F.sum("rows")).first()[0]
+    assert summary == Q.rejected_messages(spark, folder).count()

@@ -35,7 +35,7 @@ BRONZE_STATEMENTS = [
     "wide_commerce", "date_bounds", "country_options", "report_periods", "funnel_trend",
     "funnel_summary", "leading_surfaces", "best_slots", "best_slots_summary", "exposure_summary",
     "slot_scorecard", "slot_scorecard_summary", "micro_intent_by_surface", "time_to_value_summary",
-    "friction_cvr_trend", "friction_trend", "surface_breakdown", "headline_kpis",
+    "friction_cvr_trend", "friction_trend", "surface_breakdown", "headline_kpis", "playback_quality",
 ]
 
 
