@@ -49,7 +49,7 @@ def backfill_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) ->
 
 
 def read_silver(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
-    """The current silver tables by name, column order as in the contracts."""
+    """The current silver tables by name, in their documented column order."""
     out = {}
     for t in TOPICS:
         df = snapshots.read_latest(spark, silver_root, t.silver, silver.silver_schema(spark, t.topic))
