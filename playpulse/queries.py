@@ -62,10 +62,16 @@ class Layers:
         return tuple(stamp)
 
     def stored(self, df: DataFrame, name: str) -> DataFrame:
-        """``df`` written once to the shared scratch folder and read back."""
+        """``df`` written once to the shared scratch folder and read back.
+
+        Without a configured scratch folder the plan stays lazy: the same
+        result, recomputed by each consumer."""
         if not self.materialize:
             return df
-        scratch = scratch_root(self.spark)
+        try:
+            scratch = scratch_root(self.spark)
+        except RuntimeError:
+            return df
         key = (scratch, self.root, name, self._input_stamp())
         path = Layers._written.get(key)
         if path is None:
