@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.session import scratch_root
@@ -39,3 +40,31 @@ def in_training_fold(doc_id: Column, folds: int = 5) -> Column:
     """False for the rows held out from learning: crc32 of the id's text
     divisible by ``folds``."""
     return F.crc32(doc_id.cast("string").cast("binary")) % folds != 0
+
+
+def sample_per_class(rows: DataFrame, label: str, id_col: str, size: int) -> DataFrame:
+    """At most ``size`` rows of each label, picked by a hash of the id, so reruns
+    agree. The row number's limit is applied before the shuffle as well."""
+    order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
+    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).drop("_rank")
+
+
+def text_blocks(texts: list, size: int, overlap: int = 0) -> Iterator[list[tuple]]:
+    """Cuts a list of texts into blocks of about ``size`` characters, to bound memory.
+
+    Yields lists of (index in ``texts``, piece). A longer text comes in several
+    pieces; each begins with the last ``overlap`` characters of the one before.
+    """
+    block, room = [], size
+    for i, text in enumerate(texts):
+        start = 0
+        while start < len(text):
+            piece = text[max(0, start - overlap):start + room]
+            block.append((i, piece))
+            start += room
+            room -= len(piece)
+            if room <= 0:
+                yield block
+                block, room = [], size
+    if block:
+        yield block

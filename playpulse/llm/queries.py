@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup
+from playpulse.llm import exact_dedup, language_id
+from playpulse.llm.common import in_training_fold
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +20,12 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which row of each group of equal texts stays."""
     return exact_dedup.duplicate_groups(table(spark, root, "documents"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of every text, learned from four fifths of the documents."""
+    docs = table(spark, root, "documents")
+    learned = in_training_fold(F.col("doc_id"))
+    model = language_id.learn(docs.where(learned))
+    return language_id.identify(docs, model).select(
+        "doc_id", (~in_training_fold(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
