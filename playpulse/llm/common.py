@@ -43,10 +43,16 @@ def in_training_fold(doc_id: Column, folds: int = 5) -> Column:
 
 
 def sample_per_class(rows: DataFrame, label: str, id_col: str, size: int) -> DataFrame:
-    """At most ``size`` rows of each label, picked by a hash of the id, so reruns
-    agree. The row number's limit is applied before the shuffle as well."""
+    """At most ``size`` rows of each label, picked by a hash of the id, so reruns agree.
+
+    A first cut by the hash leaves about twice as many rows of each label, so that
+    only those are shuffled and ranked.
+    """
+    span = 1 << 30
+    share = rows.groupBy(label).agg((F.lit(2.0 * size * span) / F.count(F.lit(1))).alias("_cut"))
+    near = rows.join(share, label).where(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(span)) < F.col("_cut"))
     order = Window.partitionBy(label).orderBy(F.xxhash64(id_col), id_col)
-    return rows.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).drop("_rank")
+    return near.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= size).drop("_rank", "_cut")
 
 
 def text_blocks(texts: list, size: int, overlap: int = 0) -> Iterator[list[tuple]]:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id
+from playpulse.llm import exact_dedup, language_id, toxicity
 from playpulse.llm.common import in_training_fold
 
 
@@ -29,3 +29,12 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.learn(docs.where(learned))
     return language_id.identify(docs, model).select(
         "doc_id", (~in_training_fold(F.col("doc_id"))).alias("held_out"), "lang_pred", "score")
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic every text is, learned from four fifths of the labelled documents."""
+    docs, labels = table(spark, root, "documents"), table(spark, root, "labels")
+    model = toxicity.learn(docs, labels.where(in_training_fold(F.col("doc_id"))))
+    return toxicity.score(docs, model).select(
+        "doc_id", (~in_training_fold(F.col("doc_id"))).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
