@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, toxicity
+from playpulse.llm import exact_dedup, language_id, mixing, toxicity
 from playpulse.llm.common import in_training_fold
 
 
@@ -38,3 +38,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return toxicity.score(docs, model).select(
         "doc_id", (~in_training_fold(F.col("doc_id"))).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """How many words a mix with weights 1, 2, 3 takes of every document."""
+    return mixing.taken_words(*mixing.mix(table(spark, root, "documents")))
