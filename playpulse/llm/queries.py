@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, mixing, toxicity
+from playpulse.llm import exact_dedup, language_id, mixing, near_dedup, toxicity
 from playpulse.llm.common import in_training_fold
 
 
@@ -43,3 +43,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words a mix with weights 1, 2, 3 takes of every document."""
     return mixing.taken_words(*mixing.mix(table(spark, root, "documents")))
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents are connected by near-equal sets of five-word shingles."""
+    return near_dedup.near_duplicates(table(spark, root, "documents"))
