@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playpulse.llm.common import stored, word_count
+from playpulse.llm.common import SPACE, stored, word_count
 
 WEIGHTS = (1.0, 2.0, 3.0)
 #: A document is repeated this often at most.
@@ -171,3 +171,28 @@ def taken_words(known: DataFrame, mixed: DataFrame) -> DataFrame:
     return known.join(taken, "doc_id", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"),
         F.coalesce("n_shards", F.lit(0)).alias("n_shards"))
+
+
+def mixed_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    length_col: str | None = None) -> DataFrame:
+    """The rows of ``docs`` as the mix draws them: one for each repeat of a document.
+
+    A document of which only some blocks are drawn keeps the words of those, in order.
+    ``length_col``, if given, is set to the new text's length. Rows follow the mix's
+    shards and the positions in them.
+    """
+    drawn = mixed.groupBy("doc_id", "repeat").agg(
+        F.sort_array(F.collect_set("block")).alias("_drawn"), F.first("blocks").alias("_blocks"),
+        F.min(F.struct("shard", "position")).alias("_place")).withColumnRenamed("doc_id", "_id")
+    rows = docs.join(drawn, docs[id_col] == F.col("_id"))
+    # Each word with the white space before it; blocks are even runs of these.
+    words = F.regexp_extract_all(F.col(text_col), F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
+    rows = rows.withColumn("_words", F.when(F.size("_drawn") < F.col("_blocks"), words))
+    part = F.expr("""array_join(flatten(transform(_drawn, b -> slice(_words,
+        int(b * size(_words) div _blocks) + 1,
+        int((b + 1) * size(_words) div _blocks - b * size(_words) div _blocks)))), '')""")
+    rows = rows.withColumn(text_col, F.when(F.col("_words").isNull(), F.col(text_col)).otherwise(F.ltrim(part)))
+    if length_col:
+        rows = rows.withColumn(length_col, F.length(text_col).cast(docs.schema[length_col].dataType))
+    return rows.repartitionByRange(F.col("_place.shard"), F.col("_place.position")) \
+        .sortWithinPartitions("_place").select(*docs.columns)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, mixing, near_dedup, toxicity
+from playpulse.llm import exact_dedup, language_id, mixing, near_dedup, pieces, toxicity
 from playpulse.llm.common import in_training_fold
 
 
@@ -48,3 +48,16 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Which documents are connected by near-equal sets of five-word shingles."""
     return near_dedup.near_duplicates(table(spark, root, "documents"))
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Encodes every text and decodes it again: the number of pieces, the scores of the
+    best and the second segmentation, a hash of the best one's ids and the SHA-256 of
+    the text that the second one spells."""
+    model = pieces.default_model()
+    encoded = pieces.encode(table(spark, root, "documents"), model)
+    best, last = F.col("segmentations")[0], F.element_at("segmentations", -1)
+    digest = encoded.select("doc_id", F.size(best["ids"]).alias("n_pieces"), best["score"].alias("best_score"),
+                            F.when(F.size("segmentations") > 1, last["score"]).alias("second_score"),
+                            F.xxhash64(best["ids"]).alias("ids_hash"), last["ids"].alias("ids"))
+    return pieces.decode(digest, model, "ids").withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
