@@ -150,9 +150,26 @@ def signatures(h: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray
     return np.unique(np.concatenate(out))
 
 
-def alike(a: np.ndarray, b: np.ndarray) -> bool:
-    common = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * common >= PERCENT * (len(a) + len(b) - common)
+def similar(common: int, a: int, b: int) -> bool:
+    """Whether sets of ``a`` and ``b`` shingles with ``common`` ones are linked."""
+    return 100 * common >= PERCENT * (a + b - common)
+
+
+def outline(h: np.ndarray) -> bytes:
+    """A bit for each shingle's hash, in a table of at least eight bits a shingle."""
+    bits = np.zeros(1 << (8 * len(h) + 63).bit_length(), np.uint8)
+    bits[(h % np.uint64(len(bits))).astype(np.int64)] = 1
+    return np.packbits(bits, bitorder="little").tobytes()
+
+
+def can_be_similar(x: bytes, y: bytes, a: int, b: int) -> bool:
+    """False only if the outlines show that too few shingles are shared: every bit that
+    the other outline lacks is a shingle that the other set lacks."""
+    p, q = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+    size = min(len(p), len(q))
+    p, q = (np.bitwise_or.reduce(v.reshape(-1, size)) for v in (p, q))
+    common = min(a - int(np.bitwise_count(p & ~q).sum()), b - int(np.bitwise_count(q & ~p).sum()))
+    return similar(common, a, b)
 
 
 def per_text(docs: DataFrame, schema: str, rows) -> DataFrame:
@@ -182,9 +199,9 @@ def per_text(docs: DataFrame, schema: str, rows) -> DataFrame:
 
 
 def set_keys(h: np.ndarray) -> list[np.ndarray]:
-    """Size and two independent hashes of a set of shingles."""
+    """Size, two independent hashes and the outline of a set of shingles."""
     return [np.array([len(h)]), *(np.array([mixed(h * np.uint64(k)).sum(dtype=np.uint64)]).view(np.int64)
-                                  for k in (_NEXT, _WORD))]
+                                  for k in (_NEXT, _WORD)), [outline(h)]]
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
@@ -222,28 +239,53 @@ def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
             return labels
 
 
-def linked_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (a, b) whose sets are alike."""
+def tested_pairs(pairs: DataFrame, sides: DataFrame, test) -> DataFrame:
+    """Those of ``pairs`` (a, b) for which ``test`` holds between the two ``data`` and
+    sizes ``n`` in ``sides`` (id, n, data)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [alike(np.frombuffer(x.as_py(), np.uint64), np.frombuffer(y.as_py(), np.uint64))
-                    for x, y in zip(batch.column(2), batch.column(3))]
+            kept = [test(*(v.as_py() for v in row)) for row in zip(*batch.columns[2:])]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    first = sets.select(F.col("id").alias("a"), F.col("shingles").alias("x"))
-    second = sets.select(F.col("id").alias("b"), F.col("shingles").alias("y"))
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    first = sides.select(F.col("id").alias("a"), F.col("data").alias("x"), F.col("n").alias("n_x"))
+    second = sides.select(F.col("id").alias("b"), F.col("data").alias("y"), F.col("n").alias("n_y"))
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y", "n_x", "n_y").mapInArrow(
+        run, "a long, b long")
+
+
+def sets_alike(x: bytes, y: bytes, a: int, b: int) -> bool:
+    common = np.intersect1d(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), assume_unique=True)
+    return similar(len(common), a, b)
+
+
+def linked_pairs(pairs: DataFrame, outlines: DataFrame, given: DataFrame) -> DataFrame:
+    """Those of ``pairs`` whose whole sets are alike. Outlines rule most others out, so
+    that few texts are read again."""
+    likely = stored(tested_pairs(pairs, outlines, can_be_similar))
+    ids = stored(likely.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = stored(per_text(given.join(ids, "id", "left_semi"), "n long, data binary",
+                           lambda h: [np.array([len(h)]), [h.tobytes()]]))
+    return tested_pairs(likely, sets, sets_alike)
 
 
 def close_in_size(a: str, b: str):
     return (F.col(a) * 100 >= F.col(b) * PERCENT) & (F.col(b) * 100 >= F.col(a) * PERCENT)
 
 
-def link_candidates(members: DataFrame, sets: DataFrame) -> DataFrame:
+def distinct_groups(members: DataFrame) -> DataFrame:
+    """``members`` (sig, id, n) without signatures that have the same members as another,
+    or only one."""
+    groups = members.groupBy("sig").agg(
+        F.count(F.lit(1)).alias("size"), *(F.expr(f"bit_xor(xxhash64({k}, id))").alias(f"h{k}") for k in (1, 2)))
+    picked = groups.where("size > 1").groupBy("size", "h1", "h2").agg(F.min("sig").alias("sig"))
+    return members.join(picked.select("sig"), "sig", "left_semi")
+
+
+def link_candidates(members: DataFrame, outlines: DataFrame, given: DataFrame) -> DataFrame:
     """Labels (id, label) of the connected candidates. ``members``: (sig, id, n)."""
     labels = stored(members.select("id").distinct().withColumn("label", F.col("id")))
-    tested = None
+    tested, settled = None, False
     for turn in range(LEADER_PASSES + 1):
         # Only signatures whose members are not all connected yet have pairs left to test.
         now = members.join(labels, "id")
@@ -254,7 +296,7 @@ def link_candidates(members: DataFrame, sets: DataFrame) -> DataFrame:
         rows, pairs = members.agg(F.count(F.lit(1)), F.sum("size")).first()
         if not rows:
             return labels
-        last = turn == LEADER_PASSES or pairs <= 4 * rows
+        last = turn == LEADER_PASSES or pairs <= 4 * rows or (settled and pairs <= 64 * rows)
         if last:  # small groups: all pairs that are not connected
             left, right = members.select("sig", "id", "n", "label"), members.select(
                 "sig", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("label").alias("label2"))
@@ -265,7 +307,9 @@ def link_candidates(members: DataFrame, sets: DataFrame) -> DataFrame:
         pairs = found.where(close_in_size("n", "n2")).select(
             F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
         pairs = stored(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"))
-        labels = connected(labels, stored(linked_pairs(pairs, sets)))
+        links = stored(linked_pairs(pairs, outlines, given))
+        labels = connected(labels, links)
+        settled = links.count() < pairs.count() / 20  # what is left are hardly near copies
         if last:
             return labels
         tested = pairs if tested is None else tested.union(pairs)
@@ -282,7 +326,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document of several texts and get one component.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    prints = stored(per_text(given, "n long, hash_a long, hash_b long", set_keys))
+    prints = stored(per_text(given, "n long, hash_a long, hash_b long, data binary", set_keys))
     key = ["n", "hash_a", "hash_b"]
     equal = prints.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"))
     firsts = stored(prints.join(equal, key, "left").select("id", "n", F.coalesce("first", "id").alias("first")))
@@ -292,13 +336,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     index = stored(per_text(given, "sig long", lambda h: [signatures(h, counts, frequent).view(np.int64)
                                                           if len(h) else np.empty(0, np.int64)]))
     shared = index.groupBy("sig").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = stored(index.join(shared.select("sig"), "sig").join(firsts, "id")
-                     .select("sig", F.col("first").alias("id"), "n").distinct())
-    several = members.groupBy("sig").count().where("count > 1").select("sig")
-    members = stored(members.join(several, "sig", "left_semi"))
-    wanted = stored(members.select("id").distinct())
-    sets = stored(per_text(given.join(wanted, "id", "left_semi"), "shingles binary", lambda h: [[h.tobytes()]]))
-
-    labels = link_candidates(members, sets)
+    members = index.join(shared.select("sig"), "sig").join(firsts, "id")
+    # Only sets of similar size can be alike: a signature is split by size class.
+    size = F.floor(F.log("n") / np.log(1.25) + 1e-9)
+    members = members.withColumn("size", F.explode(F.array(size, size + 1)))
+    members = stored(members.select(F.xxhash64("sig", "size").alias("sig"), F.col("first").alias("id"), "n").distinct())
+    labels = link_candidates(stored(distinct_groups(members)), prints.select("id", "n", "data"), given)
     return firsts.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("label", "first").alias("component_id"))
