@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, mixing, near_dedup, pieces, toxicity
+from playpulse.llm import exact_dedup, language_id, mixing, near_dedup, pieces, syncmers, toxicity
 from playpulse.llm.common import in_training_fold
 
 
@@ -61,3 +61,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
                             F.when(F.size("segmentations") > 1, last["score"]).alias("second_score"),
                             F.xxhash64(best["ids"]).alias("ids_hash"), last["ids"].alias("ids"))
     return pieces.decode(digest, model, "ids").withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """How far every text's fingerprint resembles that of an edited text and of the next."""
+    return syncmers.compare_with_edits(table(spark, root, "documents"))
