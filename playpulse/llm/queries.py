@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, mixing, near_dedup, pieces, syncmers, toxicity
+from playpulse.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, syncmers, toxicity
 from playpulse.llm.common import in_training_fold
 
 
@@ -66,3 +66,10 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """How far every text's fingerprint resembles that of an edited text and of the next."""
     return syncmers.compare_with_edits(table(spark, root, "documents"))
+
+
+def line_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines every document loses because others hold them too."""
+    docs = table(spark, root, "documents")
+    cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
