@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, syncmers, toxicity
+from playpulse.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, syncmers, toxicity, url_filter
 from playpulse.llm.common import in_training_fold
 
 
@@ -73,3 +73,8 @@ def line_duplicates(spark: SparkSession, root: str) -> DataFrame:
     docs = table(spark, root, "documents")
     cleaned = line_dedup.drop_repeated_lines(docs, line_dedup.build_index(docs))
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def judged_urls(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed, by rules and by what path templates learn."""
+    return url_filter.judge(table(spark, root, "pages"))
