@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm import exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, syncmers, toxicity, url_filter
+from playpulse.llm import (
+    exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, surrogates, syncmers, toxicity, url_filter,
+)
 from playpulse.llm.common import in_training_fold
 
 
@@ -78,3 +80,8 @@ def line_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def judged_urls(spark: SparkSession, root: str) -> DataFrame:
     """Whether each page's url is allowed, by rules and by what path templates learn."""
     return url_filter.judge(table(spark, root, "pages"))
+
+
+def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
+    """Every text with surrogates for the personal data and secrets found in it."""
+    return surrogates.replace_entities(table(spark, root, "documents"), key="documents")
