@@ -7,8 +7,8 @@ so they are dealt into classes and indexed as pairs within a class; the prefix g
 one shingle for each class it touches, which keeps the search exact. Every candidate is
 then verified on the whole sets.
 
-Equal sets are merged first. Within a group of candidates, all are compared with one
-leader at a time and linked ones drop out together, so a large group of near copies
+Equal sets are merged first. Within a group of candidates, all are compared with a few
+leaders at a time and linked ones drop out together, so a large group of near copies
 costs a few passes and not all its pairs.
 """
 
@@ -35,8 +35,9 @@ CELLS = 1 << 16
 FREQUENT = 0.002
 #: Shingles per class of frequent ones, on average.
 CLASS_SHINGLES = 8
-#: Passes that compare candidates with a leader before the rest are paired off.
-LEADER_PASSES = 12
+#: Leaders that a group's candidates are compared with in one pass, and passes before the
+#: rest are paired off.
+LEADERS, LEADER_PASSES = 8, 4
 CHUNK_BYTES = 1 << 20
 
 _WORD, _NEXT, _MIX = 0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F, np.uint64(0xD6E8FEB86659FD93)
@@ -291,8 +292,9 @@ def link_candidates(members: DataFrame, outlines: DataFrame, given: DataFrame) -
         now = members.join(labels, "id")
         open_sigs = now.groupBy("sig").agg(
             F.min("label").alias("low"), F.max("label").alias("high"), F.count(F.lit(1)).alias("size"),
-            F.min_by(F.struct("id", "n", "label"), F.xxhash64(F.lit(turn), "id")).alias("lead")).where("low < high")
-        members = stored(now.join(open_sigs.select("sig", "lead", "size"), "sig"))
+            F.array_distinct(F.array(*(F.min_by(F.struct("id", "n", "label"), F.xxhash64(F.lit(turn), F.lit(k), "id"))
+                                       for k in range(LEADERS)))).alias("leads")).where("low < high")
+        members = stored(now.join(open_sigs.select("sig", "leads", "size"), "sig"))
         rows, pairs = members.agg(F.count(F.lit(1)), F.sum("size")).first()
         if not rows:
             return labels
@@ -302,7 +304,7 @@ def link_candidates(members: DataFrame, outlines: DataFrame, given: DataFrame) -
                 "sig", F.col("id").alias("id2"), F.col("n").alias("n2"), F.col("label").alias("label2"))
             found = left.join(right, "sig").where((F.col("id") < F.col("id2")) & (F.col("label") != F.col("label2")))
         else:
-            found = members.where("label != lead.label").select(
+            found = members.withColumn("lead", F.explode("leads")).where("label != lead.label").select(
                 "id", "n", F.col("lead.id").alias("id2"), F.col("lead.n").alias("n2"))
         pairs = found.where(close_in_size("n", "n2")).select(
             F.least("id", "id2").alias("a"), F.greatest("id", "id2").alias("b")).distinct()
