@@ -29,10 +29,10 @@ SHINGLE_WORDS = 5
 #: Similarity from which two documents are linked, in percent.
 PERCENT = 80
 #: Counters for shingle frequencies; a fixed table, whatever the size of the corpus.
-CELLS = 1 << 16
-#: A shingle counts as frequent if its counter exceeds the typical one by this part of
-#: the number of documents.
-FREQUENT = 0.002
+CELLS, BLOCK_CELLS = 1 << 20, 1 << 13
+#: A shingle counts as frequent if its counter exceeds the typical one by so many standard
+#: deviations of chance.
+FREQUENT_DEVIATIONS = 6
 #: Shingles per class of frequent ones, on average.
 CLASS_SHINGLES = 8
 #: Leaders that a group's candidates are compared with in one pass, and passes before the
@@ -206,20 +206,33 @@ def set_keys(h: np.ndarray) -> list[np.ndarray]:
 
 
 def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """Sums of document frequencies in a fixed table of hashed counters."""
+    """Sums of document frequencies in a fixed table of hashed counters. Each task sends
+    its own table in blocks, which are added up one after the other."""
+    schema = pa.schema([("block", pa.int64()), ("n", pa.binary())])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def blocks(tables: dict[int, np.ndarray]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"block": k, "n": v.tobytes()} for k, v in tables.items()], schema)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
         for batch in batches:
             for text in batch.column(0):
-                total += np.bincount(cells(shingles(text.as_py())), minlength=CELLS)
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(CELLS)), pa.array(total)], ["cell", "n"])
+                total[cells(shingles(text.as_py()))] += 1  # two of a text in one cell count once
+        yield blocks(dict(enumerate(total.reshape(-1, BLOCK_CELLS))))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for k, n in zip(batch.column(0).to_pylist(), batch.column(1)):
+                total[k] = total.get(k, 0) + np.frombuffer(n.as_py(), np.int64)
+        yield blocks(total)
 
-    table = docs.select(F.col("text").cast("binary")).mapInArrow(run, "cell long, n long") \
-        .groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(CELLS, np.int64)
-    counts[table.cell] = table.n
-    return counts
+    table = docs.select(F.col("text").cast("binary")).mapInArrow(count, "block long, n binary") \
+        .repartition("block").mapInArrow(add, "block long, n binary").collect()  # CELLS numbers in all
+    counts = np.zeros((CELLS // BLOCK_CELLS, BLOCK_CELLS), np.int64)
+    for row in table:
+        counts[row.block] = np.frombuffer(row.n, np.int64)
+    return counts.reshape(-1)
 
 
 def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
@@ -334,7 +347,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     firsts = stored(prints.join(equal, key, "left").select("id", "n", F.coalesce("first", "id").alias("first")))
 
     counts = shingle_counts(given)
-    frequent = float(np.median(counts) + max(4.0, FREQUENT * firsts.count()))
+    typical = float(np.median(counts))
+    frequent = typical + max(8.0, FREQUENT_DEVIATIONS * typical ** 0.5)
     index = stored(per_text(given, "sig long", lambda h: [signatures(h, counts, frequent).view(np.int64)
                                                           if len(h) else np.empty(0, np.int64)]))
     shared = index.groupBy("sig").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
