@@ -59,10 +59,11 @@ def string_typed_field(v: Column, path: str) -> Column:
 def number_field(v: Column, path: str) -> Column:
     """A whole number from a JSON number or a string holding one.
 
-    Rounds half away from zero; booleans, junk and absent fields give NULL.
+    Rounds half away from zero; booleans, junk, absent fields and numbers beyond
+    64 bits give NULL.
     """
-    as_dec = strip_ws(text_field(v, path)).try_cast("decimal(38,9)")
-    return F.round(as_dec, 0).cast("bigint")
+    as_dec = strip_ws(text_field(v, path)).try_cast("decimal(38,18)")
+    return F.round(as_dec, 0).try_cast("bigint")
 
 
 def boolean_field(v: Column, path: str) -> Column:

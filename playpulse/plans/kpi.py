@@ -323,8 +323,10 @@ def slot_quality(tiles: DataFrame, browses: DataFrame, daily: DataFrame | None =
         F.coalesce(F.avg(_nonzero("avg_dwell_ms")), F.lit(0.0)).alias("avg_dwell_ms"),
         F.coalesce(F.avg(_nonzero("avg_preview_watch_ms")), F.lit(0.0)).alias("avg_preview_ms"),
     )
-    slots = totals.join(means, ["surface", "row_id", "position"], "left").select(
-        "surface", "row_id", "position", "ctr", "cvr",
+    keys = ["surface", "row_id", "position"]  # the last two may be NULL
+    same = [totals[k].eqNullSafe(means[k]) for k in keys]
+    slots = totals.join(means, same, "left").select(
+        *(totals[k] for k in keys), "ctr", "cvr",
         F.coalesce("avg_dwell_ms", F.lit(0.0)).alias("avg_dwell_ms"),
         F.coalesce("avg_preview_ms", F.lit(0.0)).alias("avg_preview_ms"),
     )

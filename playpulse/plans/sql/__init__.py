@@ -3,7 +3,8 @@
 ``silver_from_bronze`` is a list of common table expressions that rebuilds
 the silver tables (``silver_sessions`` ... ``silver_engagements``) from the
 bronze tables; the other statements read tables of those names and, through
-``DEPENDS``, each other. ``over_bronze`` joins everything into one statement
+``DEPENDS``, each other. Some report statements also read the tables in ``KPI_TABLES``,
+which the caller provides. ``over_bronze`` joins everything into one statement
 that reads only bronze.
 """
 
@@ -28,9 +29,9 @@ DEPENDS: dict[str, list[str]] = {
     "exposure_summary": ["exposure_decay"],
     "slot_scorecard": ["slot_quality"],
     "slot_scorecard_summary": ["slot_scorecard"],
-    "micro_intent_by_surface": ["micro_intent", "dim_time"],
+    "micro_intent_by_surface": ["dim_time"],
     "time_to_value_summary": ["time_to_value", "dim_time"],
-    "recent_friction_rows": ["friction_adjusted_cvr", "dim_time"],
+    "recent_friction_rows": ["dim_time"],
     "friction_cvr_trend": ["recent_friction_rows"],
     "friction_trend": ["recent_friction_rows"],
     "surface_breakdown": ["recent_friction_rows"],
@@ -38,6 +39,10 @@ DEPENDS: dict[str, list[str]] = {
 }
 
 
+#: KPI results that some report statements read as tables.
+KPI_TABLES = ("micro_intent", "friction_adjusted_cvr")
+
+
 def statement(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 

@@ -17,36 +17,9 @@ BRONZE_SCHEMA = (
 )
 
 
-def spread_narrow_scan(df: DataFrame) -> DataFrame:
-    """Round-robin a small scan over all task slots.
-
-    Parsing messages is CPU-bound, and a small table stored as one row group
-    is scanned by one task. When the input has fewer files than the session
-    has task slots and is smaller than one split per slot, it is spread out
-    first. Large inputs - the normal case on a cluster - are left alone and
-    pay no shuffle; only file sizes are looked at, nothing is read.
-    """
-    spark = df.sparkSession
-    want = spark.sparkContext.defaultParallelism
-    files = df.inputFiles()
-    if len(files) >= want:
-        return df
-    split = int(str(spark.conf.get("spark.sql.files.maxPartitionBytes", "134217728")).rstrip("b"))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    total = 0
-    for f in files:
-        p = jvm.org.apache.hadoop.fs.Path(f)
-        total += p.getFileSystem(conf).getFileStatus(p).getLen()
-    if total < split * want:
-        return df.repartition(want)
-    return df
-
-
 def read_bronze(spark: SparkSession, root: str, raw_table: str) -> DataFrame:
     """One bronze table stored as ``<root>/<raw_table>.parquet``."""
-    df = spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/{raw_table}.parquet")
-    return spread_narrow_scan(df)
+    return spark.read.schema(BRONZE_SCHEMA).parquet(f"{root}/{raw_table}.parquet")
 
 
 def read_topic(spark: SparkSession, root: str, topic: str) -> DataFrame:

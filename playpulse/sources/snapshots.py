@@ -2,9 +2,10 @@
 
 Parquet has no MERGE or DELETE, so a job that changes a table writes its new
 contents as the next version (``<root>/<name>/version=<n>``) and readers take
-the highest version. A failed write leaves the previous version current, a
-replayed write of the same version finds it complete and leaves it, and
-nothing is ever deleted - old versions stay for audit until an operator
+the highest complete version. All writers take the next free number and fail if
+another took it meanwhile, so none loses another's change. A failed write leaves
+the previous version current, its number is not used again, and nothing is ever
+deleted - old versions stay for audit until an operator
 expires them. With a table format such as Delta or Iceberg on the cluster,
 ``MERGE INTO`` replaces this.
 """
@@ -26,8 +27,9 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def versions(spark: SparkSession, root: str, name: str) -> list[int]:
-    """Version numbers written so far (ascending); lists directories only."""
+def versions(spark: SparkSession, root: str, name: str, complete: bool = True) -> list[int]:
+    """Version numbers written so far (ascending), or with ``complete`` false also
+    those of failed writes; lists directories only."""
     path = table_path(root, name)
     if not _fs_exists(spark, path):
         return []
@@ -37,8 +39,8 @@ def versions(spark: SparkSession, root: str, name: str) -> list[int]:
     out = []
     for st in fs.listStatus(p):
         n = st.getPath().getName()
-        if st.isDirectory() and n.startswith("version=") and _fs_exists(
-            spark, f"{path}/{n}/_SUCCESS"
+        if st.isDirectory() and n.startswith("version=") and (
+            not complete or _fs_exists(spark, f"{path}/{n}/_SUCCESS")
         ):
             out.append(int(n.split("=", 1)[1]))
     return sorted(out)
@@ -85,15 +87,16 @@ def write_once(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
 
 def write_version(df: DataFrame, root: str, name: str, version: int,
                   partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as version ``version`` of the table; returns its path."""
+    """Write ``df`` as version ``version`` of the table; returns its path. Fails if
+    that version exists."""
     path = f"{table_path(root, name)}/version={int(version)}"
-    write_once(df, path, partition_by)
+    w = df.write.mode("errorifexists")
+    (w.partitionBy(*partition_by) if partition_by else w).parquet(path)
     return path
 
 
 def next_version(spark: SparkSession, root: str, name: str) -> int:
-    v = latest_version(spark, root, name)
-    return 0 if v is None else v + 1
+    return max(versions(spark, root, name, complete=False), default=-1) + 1
 
 
 def row_count(df: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from playpulse.functions.json import parse_complete
+from playpulse.functions.json import number_field, parse_complete
 from playpulse.functions.keys import composite_key, hour_key, surrogate_key
 from playpulse.functions.ratio import count_ratio
 from playpulse.functions.text import strip_ws
@@ -89,3 +89,22 @@ def test_count_ratio_rounds_half_up(spark, places, scale):
             want = float((Decimal(scale * r.n) / Decimal(r.d)).quantize(q, rounding=ROUND_HALF_UP))
             assert r.r == want, (r.n, r.d)
     assert [r.r for r in got if (r.n, r.d) == (57, 800)] == [round(0.07125 + 1e-12, 4) if scale == 1 else 7.13]
+
+
+def test_whole_numbers_from_odd_numbers(spark):
+    cases = {"1e20": None, "0.49999999999": 0, "0.5": 1, "-2.5": -3, "1e3": 1000, '"3600"': 3600, '"x"': None, "true": None}
+    df = one_col(spark, list(cases)).select("x", number_field(F.try_parse_json("x"), "$").alias("n"))
+    assert {r.x: r.n for r in df.collect()} == cases
+
+
+def test_topic_of_landing_files(spark):
+    from playpulse.sources.landing import landing_topic
+
+    cases = {
+        "/data/bronze_landing/2024-01-01/05/bronze_search_event.ndjson": True,
+        "/data/day=2024-01-01/hour=05/file_name=bronze_search_event/part-0.txt": True,
+        "/data/2024-01-01/05/old_bronze_search_event.ndjson": False,
+        "/data/bronze_search_event/notes.ndjson": False,
+    }
+    df = one_col(spark, list(cases)).select("x", landing_topic(F.col("x")).alias("t"))
+    assert {r.x: r.t is not None for r in df.collect()} == cases

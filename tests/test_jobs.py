@@ -187,3 +187,27 @@ def test_quarantine_summary_counts_rejections(spark):
     folder = data_dir("odd")
     summary = Q.quarantine_summary(spark, folder).agg(F.sum("rows")).first()[0]
     assert summary == Q.rejected_messages(spark, folder).count()
+
+
+def test_merge_keeps_every_batch_between_other_jobs(spark):
+    # Made-up engagements, one in each batch.
+    root, policy_root = run_dir(spark, "silver"), run_dir(spark, "policy")
+    at = dt.datetime(2024, 1, 1, 10, tzinfo=UTC)
+    policy = spark.createDataFrame([("ENGAGEMENT_EVENT", 90, None, True)],
+                                   "table_name string, retention_days bigint, last_cleanup_ts timestamp, enabled boolean")
+
+    def batch(i):
+        data = event(f"e{i}", "2024-01-01T10:00:00Z", received_at="2024-01-01T10:00:00Z")
+        rows = [(data, at, "behav.engagement", 0, i)]
+        rows += [(event(f"{t}{i}", "2024-01-01T10:00:00Z", t, received_at="2024-01-01T10:00:00Z"), at, f"behav.{t}", 0, i)
+                 for t in ("search", "notification", "tile_impression", "browse", "stream_session", "commerce")]
+        refine.merge_batch(spark, spark.createDataFrame(rows, BRONZE_SCHEMA), root)
+
+    batch(0)
+    jobs.reattribute_stored(spark, root)
+    batch(1)
+    batch(1)  # a replay
+    jobs.purge_expired(spark, root, policy, at, at, policy_root)
+    batch(2)
+    stored = jobs.read_silver(spark, root)["silver_engagements"]
+    assert sorted(r.event_id for r in stored.collect()) == ["e0", "e1", "e2"]

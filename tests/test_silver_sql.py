@@ -1,11 +1,12 @@
 """Silver tables against the reference SQL that rebuilds them from bronze."""
 
 import duckdb
+import pyarrow as pa
 import pytest
 
 from conftest import data_dir
 from playpulse import queries as Q
-from playpulse.plans.sql import over_bronze, statement, with_dependencies
+from playpulse.plans.sql import KPI_TABLES, over_bronze, with_dependencies
 from playpulse.sources.topics import TOPICS
 from sql_check import assert_same, rows_of_duck, rows_of_spark
 
@@ -27,6 +28,9 @@ def test_silver_matches_reference_sql(spark, folder, table):
     assert_same(rows_of_spark(df, cols), want)
 
 
+READS_KPI = {"micro_intent": ["micro_intent_by_surface"],
+             "friction_adjusted_cvr": ["friction_cvr_trend", "friction_trend", "surface_breakdown"]}
+
 BRONZE_STATEMENTS = [
     "silver_envelope", "session_friction_inputs", "exposure_sequence", "late_arrivals",
     "dim_user", "dim_content", "dim_device", "dim_location", "dim_time", "fact_session",
@@ -44,5 +48,8 @@ BRONZE_STATEMENTS = [
 def test_query_matches_reference_sql_over_bronze(spark, folder, name):
     df = getattr(Q, name)(spark, data_dir(folder))
     cols = df.columns
-    want = rows_of_duck(bronze_con(data_dir(folder)), over_bronze(with_dependencies(name)), cols)
-    assert_same(rows_of_spark(df, cols), want)
+    con = bronze_con(data_dir(folder))
+    for kpi in KPI_TABLES:
+        if name in READS_KPI.get(kpi, ()):
+            con.register(kpi, pa.Table.from_pylist([r.asDict() for r in getattr(Q, kpi)(spark, data_dir(folder)).collect()]))
+    assert_same(rows_of_spark(df, cols), rows_of_duck(con, over_bronze(with_dependencies(name)), cols))
