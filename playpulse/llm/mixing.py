@@ -159,6 +159,7 @@ def mix(docs: DataFrame, seed: int = 0, id_col: str = "doc_id", text_col: str =
 
     spans = docs.sparkSession.range(shards).mapInArrow(plan, "_source string, shard long, first long, taken long") \
         .where("taken > 0").select("_source", "shard", F.explode(F.expr("sequence(first, first + taken - 1)")).alias("_rank"))
+    spans = stored(spans)  # as many rows as blocks: Spark must know its size to join it well
     dealt = ranked.join(spans, F.col("source").eqNullSafe(F.col("_source")) & (F.col("rank") == F.col("_rank")))
     position = F.row_number().over(Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed), "order", "shard"), "order"))
     return known, dealt.select("shard", position.alias("position"), "doc_id", "block", "blocks", "repeat", "words")
