@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.llm.common import ascii_lower
+from playpulse.llm.common import ascii_lower, stored
 
 #: Share of a segment among its siblings, and number of uses, from which it is kept.
 COMMON_SHARE, COMMON_USES = 0.05, 3
@@ -73,6 +73,7 @@ def with_templates(pages: DataFrame) -> DataFrame:
         common = uses.join(siblings, above).where(often).select(*above, "_s", F.lit(True).alias("_common"))
         rows = rows.join(common, [*above, "_s"], "left").withColumn(
             name, F.when(F.col("_common"), F.col("_s")).otherwise(kind(F.col("_s")))).drop("_s", "_common")
+        rows = stored(rows)  # else the plan triples with every level
         above.append(name)
     return rows.drop("_given")
 
