@@ -97,7 +97,7 @@ class CuckooFilter:
 def probably_held(buckets: Column) -> Column:
     """``CuckooFilter.holds`` in SQL, for the key in ``KEY`` and buckets of 64 bits."""
     mark = F.pmod("key_b", F.lit(65533)) + 1
-    first = F.pmod(F.floor(F.col("key_a") / 65536), F.lit(BUCKETS)).cast("int")
+    first = F.pmod(F.shiftright("key_a", 16), F.lit(BUCKETS)).cast("int")
     second = first.bitwiseXOR((F.pmod(F.floor(mark * 40503 / 16), F.lit(BUCKETS - 1)) + 1).cast("int"))
     tests = [F.shiftrightunsigned(F.get(buckets, at), 16 * k).bitwiseAND(F.lit(65535)).isin(mark, F.lit(65535))
              for at in (first, second) for k in range(4)]

@@ -132,6 +132,21 @@ def test_cuckoo_filter_forgets():
     assert sum(cuckoo.holds(*k) for k in keys[:1500]) < 15
 
 
+def test_cuckoo_filter_in_sql_misses_no_key(spark):
+    keys = np.random.default_rng(2).integers(-2 ** 63, 2 ** 63 - 1, (5, 2000, 2)).tolist()
+    rows = []
+    for own in keys:
+        cuckoo = line_dedup.CuckooFilter()
+        for a, b in own:
+            cuckoo.add(a, b)
+        assert not cuckoo.full
+        rows.append((own, cuckoo.slots.reshape(-1).view(np.int64).tolist()))
+    asked = spark.createDataFrame(rows, "keys array<array<bigint>>, buckets array<bigint>").select(
+        F.explode("keys").alias("key"), "buckets").select(
+        F.col("key")[0].alias("key_a"), F.col("key")[1].alias("key_b"), "buckets")
+    assert asked.where(line_dedup.probably_held(F.col("buckets"))).count() == 10_000
+
+
 def test_targets_and_mix(spark):
     sources = ["a"] * 4 + ["b"] * 20 + [None] * 5
     texts = [prose(i, 500 if i < 4 else 3000) for i in range(28)] + [None]
