@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from playpulse.llm.common import stored
 
-#: What counts as an entity, by kind. Java regular expressions without groups.
+#: What counts as an entity, by kind. Java regular expressions without groups. A secret
+#: that is masked already is none.
 KINDS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
-    "secret": r"""\b(?:password|passwd|pwd|token|secret|api_?key)\s*[=:]\s*["']?[^\s"',;]{6,}|\bAKIA[0-9A-Z]{16}\b""",
+    "secret": r"""\b(?:password|passwd|pwd|token|secret|api_?key)\s*+[=:]\s*+["']?+(?![*•●]+(?:[\s"',;]|$))[^\s"',;]{6,}|\bAKIA[0-9A-Z]{16}\b""",
     "address": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
     "card": r"\b(?:\d[ -]?){12,18}\d\b",
     "phone": r"\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4}\b",
@@ -31,6 +32,17 @@ FIRST = {"man": ["Adrian", "Boris", "David", "Felix", "Henry", "Martin", "Oscar"
          "woman": ["Alice", "Clara", "Diana", "Emma", "Julia", "Nora", "Sophie", "Vera"]}
 LATIN = ["ba", "del", "fen", "gar", "hol", "kem", "lin", "mor", "nes", "pol", "ran", "sil", "tor", "ul", "vas", "win"]
 CYRILLIC = ["ба", "дел", "фен", "гар", "хол", "кем", "лин", "мор", "нес", "пол", "ран", "сил", "тор", "ул", "вас", "зин"]
+#: What the characters of a value are swapped for, by sort; the first that fits counts.
+ALPHABETS = [
+    ("[0-9]", "0123456789"), ("[a-z]", "abcdefghijklmnopqrstuvwxyz"), ("[A-Z]", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"),
+    (r"[\\p{IsCyrillic}&&\\p{Lu}]", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ"), (r"\\p{IsCyrillic}", "абвгдежзиклмнопрстуфхцчшыэюя"),
+    (r"\\p{IsGreek}", "αβγδεζηθικλμνξοπρστυφχψω"), (r"\\p{IsHan}", "天地山水火木金土日月星風雨雪花草東西南北上下左右大小高長"),
+    (r"\\p{IsHiragana}", "あいうえおかきくけこさしすせそたちつてと"), (r"\\p{IsKatakana}", "アイウエオカキクケコサシスセソタチツテト"),
+    (r"\\p{IsHangul}", "가나다라마바사아자차카타파하고노도로모보"), (r"\\p{IsArabic}", "ابتثجحخدذرزسشصضطظعغفقكلمنهوي"),
+    (r"\\p{IsHebrew}", "אבגדהוזחטיכלמנסעפצקרשת"), (r"\\p{IsDevanagari}", "कखगघचछजझटठडढतथदधनपफबभमयरलवशसह"),
+    (r"\\p{Lu}", "ÀÁÂÄÇÈÉÊËÌÍÎÏÑÒÓÔÖÙÚÛÜ"), (r"\\p{L}", "àáâäçèéêëìíîïñòóôöùúûü"),
+]
+MARKS = "!#$%&()*+-/<=>?@^_~"
 MAX_TRIES = 30
 
 
@@ -43,18 +55,19 @@ def digit(i: str) -> str:
     return f"cast(conv(substr(h, int({i}) % 64 * 2 + 1, 2), 16, 10) as int)"
 
 
-def disguised(value: str) -> str:
-    """SQL that swaps every digit and letter of ``value`` for another of its sort."""
-    return f"""array_join(transform(split({value}, ''), (c, i) -> case
-        when c between '0' and '9' then char(48 + {digit('i')} % 10)
-        when c between 'a' and 'z' then char(97 + {digit('i')} % 26)
-        when c between 'A' and 'Z' then char(65 + {digit('i')} % 26)
-        else c end), '')"""
+def disguised(value: str, marks: bool = False) -> str:
+    """SQL that swaps every digit and letter of ``value`` for one of its script, and on
+    request every other mark too."""
+    known = [*ALPHABETS, *([(r"\\S", MARKS)] if marks else [])]
+    cases = " ".join(f"when c rlike '{sort}' then substr('{letters}', 1 + {digit('i')} % {len(letters)}, 1)"
+                     for sort, letters in known)
+    return f"array_join(transform(split({value}, ''), (c, i) -> case {cases} else c end), '')"
 
 
 def name(kind: str) -> str:
     """SQL for a name that keeps the form of address, its script and number of names."""
-    family = lambda parts: "concat(" + ", ".join(f"{quoted(parts)}[{digit(str(k))} % {len(parts)}]" for k in range(4)) + ")"
+    family = lambda parts: (f"array_join(transform(sequence(0, 3 + tries), (x, i) -> "
+                            f"{quoted(parts)}[{digit('i')} % {len(parts)}]), '')")
     ending = "ов" if kind == "man" else "ова"
     return f"""case when value rlike '\\\\p{{IsCyrillic}}'
         then concat(split(value, ' ')[0], ' ', initcap({family(CYRILLIC)}), '{ending}')
@@ -66,7 +79,8 @@ def name(kind: str) -> str:
 SURROGATE = f"""case kind
     when 'email' then concat({disguised("split(value, '@')[0]")}, if(tries > 0, lower(substr(h, 100, 6)), ''), '@example.org')
     when 'secret' then concat(regexp_extract(value, '^(?:[A-Za-z_]+[ ]*[=:][ ]*["'']?|AKIA)', 0),
-        {disguised('''substr(value, length(regexp_extract(value, '^(?:[A-Za-z_]+[ ]*[=:][ ]*["\\'\\']?|AKIA)', 0)) + 1)''')})
+        {disguised('''substr(value, length(regexp_extract(value, '^(?:[A-Za-z_]+[ ]*[=:][ ]*["\\'\\']?|AKIA)', 0)) + 1)''', marks=True)},
+        substr(h, 1, tries))
     when 'address' then concat_ws('.', '10', {digit('1')}, {digit('2')}, {digit('3')})
     when 'phone' then concat(substr(value, 1, 2), {disguised("substr(value, 3)")})
     when 'man' then {name('man')}
@@ -78,7 +92,8 @@ def surrogates(entities: DataFrame, key: str) -> DataFrame:
     """(value, surrogate) for the distinct ``value`` of ``entities``.
 
     Spellings that differ in case count as one entity and share a surrogate. A surrogate
-    that another entity has, or that occurs as a real value, is drawn again.
+    that another entity has, or that occurs as a real value, is drawn again; names and
+    secrets get longer with each try, so they never run out.
     """
     kind = F.lit("card")
     for k, pattern in KINDS.items():

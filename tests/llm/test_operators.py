@@ -279,6 +279,18 @@ def test_surrogates(spark):
     assert found == {r.doc_id: (r.n_found, r.text) for r in surrogates.replace_entities(docs, "k").collect()}
 
 
+def test_surrogates_do_not_run_out(spark):
+    # Made-up secrets and people.
+    texts = ["password: ********", "password: пароль-мой", "password: 我的密码很长", "password: !!!???!"]
+    found = {r.doc_id: r.text for r in surrogates.replace_entities(documents(spark, texts), "k").collect()}
+    assert found[0] == texts[0]
+    for i in (1, 2, 3):
+        assert found[i].startswith("password: ") and not set(texts[i][10:]) <= set(found[i][10:])
+    people = spark.range(70_000).select(F.concat(F.lit("Mr. Q"), F.translate(
+        F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
+    assert surrogates.surrogates(people, "k").select("surrogate").distinct().count() == 70_000
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     for frame in (exact_dedup.duplicate_groups(docs), near_dedup.near_duplicates(docs), syncmers.compare_with_edits(docs),
