@@ -286,11 +286,29 @@ def test_surrogates_do_not_run_out(spark):
     assert found[0] == texts[0]
     for i in (1, 2, 3):
         assert found[i].startswith("password: ") and not set(texts[i][10:]) <= set(found[i][10:])
-    people = spark.range(70_000).select(F.concat(F.lit("Mr. Q"), F.translate(
-        F.col("id").cast("string"), "0123456789", "abcdefghij")).alias("value"))
+    people = spark.range(70_000).select(F.lit("family").alias("kind"), F.translate(
+        F.col("id").cast("string"), "0123456789", "abcdefghij").alias("entity"))
     assert surrogates.surrogates(people, "k").select("surrogate").distinct().count() == 70_000
 
 
+def test_surrogates_follow_the_entity_and_not_its_spelling(spark):
+    # Made-up people, numbers and secrets.
+    secrets = ["API_KEY=abc123def", "DB_PASSWORD=abc123def", "access_token=abc123def", '{"token": "abc123def"}']
+    texts = [*secrets, "Mr. John Smith came. Then John Smith left, and Smith's dog too.", "Mr. Smith", "Mary Jones met Jones",
+             "+1 (473) 555-2164", "473-555-2164", "(473) 555-2164 on 2024-01-02", "г-жа Иванова", "г-н Иванов", "SMITH and John"]
+    found = [r.text for r in surrogates.replace_entities(documents(spark, texts), "k").orderBy("doc_id").collect()]
+    assert all("abc123def" not in t for t in found[:4]) and found[3].startswith('{"token": "') and found[3].endswith('"}')
+    words = found[4].split()
+    first, family = words[1], words[2]
+    assert found[4] == f"Mr. {first} {family} came. Then {first} {family} left, and {family}'s dog too."
+    assert first != "John" and family != "Smith" and found[5] == f"Mr. {family}"
+    assert not {"Mary", "Jones"} & set(found[6].split()) and found[6].split()[1] == found[6].split()[3]
+    national = "".join(c for c in found[8] if c.isdigit())
+    assert national != "4735552164" and found[7] == f"+1 ({national[:3]}) {national[3:6]}-{national[6:]}"
+    assert found[9] == f"({national[:3]}) {national[3:6]}-{national[6:]} on 2024-01-02"
+    assert found[10].split()[1] == found[11].split()[1] + "а" and found[12] == texts[12]
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     for frame in (exact_dedup.duplicate_groups(docs), near_dedup.near_duplicates(docs), syncmers.compare_with_edits(docs),
