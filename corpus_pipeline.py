@@ -14,29 +14,42 @@ from playpulse.llm import exact_dedup, mixing, near_dedup, pieces, toxicity
 from playpulse.llm.common import stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, as ids may repeat. It is
+    stored, so that all reads of a row see the same one."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Removes texts that count as toxic."""
+    rows = numbered(docs)
     model = toxicity.learn(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    rejected = toxicity.score(docs, model).where("score >= 0.5").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    rejected = toxicity.score(rows, model, id_col="_row").where("score >= 0.5").select(F.col("doc_id").alias("_row"))
+    return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps one row of each group of equal texts."""
-    dropped = exact_dedup.duplicate_groups(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of equal texts, one with the largest id."""
+    rows = numbered(docs)
+    groups = exact_dedup.duplicate_groups(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
+    dropped = groups.where("not kept").select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near copies."""
-    dropped = near_dedup.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near copies, one with the smallest id."""
+    rows = numbered(docs)
+    groups = near_dedup.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Draws the mix: documents of sought-after sources repeat, others come in part."""
-    _, mixed = mixing.mix(docs)
-    return mixing.mixed_documents(docs, mixed, length_col="n_chars")
+    rows = numbered(docs)
+    _, mixed = mixing.mix(rows, id_col="_row")
+    return mixing.mixed_documents(rows, mixed, id_col="_row", length_col="n_chars").select(docs.columns)
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

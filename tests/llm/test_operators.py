@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from playpulse.llm import (
     exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, surrogates, syncmers, toxicity, url_filter,
 )
@@ -309,6 +310,16 @@ def test_surrogates_follow_the_entity_and_not_its_spelling(spark):
     assert found[10].split()[1] == found[11].split()[1] + "а" and found[12] == texts[12]
 
 
+def test_pipeline_stages_tell_rows_with_one_id_apart(spark):
+    rows = [(1, "same text"), (1, "same text"), (1, "another text"), (2, "SAME text"), (3, prose(1, 90)), (3, prose(1, 90) + " end")]
+    docs = spark.createDataFrame([(i, t, "web", len(t)) for i, t in rows], "doc_id long, text string, source string, n_chars long")
+    found = lambda stage, given: sorted((r.doc_id, r.text) for r in stage(spark, given, "").collect())
+    assert found(corpus_pipeline.drop_exact_copies, docs) == sorted([rows[2], rows[3], *rows[4:]])
+    near = found(corpus_pipeline.drop_near_copies, docs)
+    assert len(near) == 3 and rows[2] in near and (1, "same text") in near
+    assert found(corpus_pipeline.mix_sources, docs) == sorted(rows)
+
+
 def test_empty_tables(spark):
     docs = documents(spark, ["x"]).limit(0)
     for frame in (exact_dedup.duplicate_groups(docs), near_dedup.near_duplicates(docs), syncmers.compare_with_edits(docs),
