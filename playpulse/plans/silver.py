@@ -12,6 +12,8 @@ text needed as the last tie-breaker.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -180,16 +182,17 @@ def silver_envelope(bronze: DataFrame, gate: bool = False) -> DataFrame:
     return latest_events(typed).select("src_topic", *ENVELOPE_COLUMNS)
 
 
-def silver_events(bronze: DataFrame, topic: str, gate: bool = False) -> DataFrame:
+def silver_events(bronze: DataFrame, topic: str, gate: bool = False, also: Sequence[str] = ()) -> DataFrame:
     """The typed, de-duplicated silver table of one topic (engagements come
-    with a NULL ``play_source``; attribution fills it)."""
+    with a NULL ``play_source``; attribution fills it). ``also`` names bronze
+    metadata to keep beside the silver columns."""
     typed = envelope(usable_rows(bronze.where(F.col("src_topic") == topic)), topic)
     if gate:
         typed = typed.where(passes_late_gate())
     out = latest_events(typed)
     if topic == ENGAGEMENT:
         out = out.withColumn("play_source", F.lit(None).cast("string"))
-    return out.select(*silver_columns(topic))
+    return out.select(*silver_columns(topic), *also)
 
 
 def is_play(action: Column | None = None, stage: Column | None = None) -> Column:

@@ -211,3 +211,17 @@ def test_merge_keeps_every_batch_between_other_jobs(spark):
     batch(2)
     stored = jobs.read_silver(spark, root)["silver_engagements"]
     assert sorted(r.event_id for r in stored.collect()) == ["e0", "e1", "e2"]
+
+
+def test_merge_keeps_the_latest_row_in_any_order_of_batches(spark):
+    # Made-up engagements: one event sent three times, the last two at the same moment.
+    early, late = (dt.datetime(2024, 1, 1, h, tzinfo=UTC) for h in (10, 11))
+    sent = [(early, 0), (late, 1), (late, 2)]
+    for order in ((0, 1, 2), (2, 1, 0)):
+        root = run_dir(spark, "silver")
+        for i in order:
+            at, offset = sent[i]
+            rows = [(event("e", "2024-01-01T10:00:00Z", user_id=f"u{i}"), at, "behav.engagement", 0, offset)]
+            refine.merge_batch(spark, spark.createDataFrame(rows, BRONZE_SCHEMA), root)
+        stored = refine.silver_state(spark, root)
+        assert [r.user_id for r in stored.collect()] == ["u2"]
