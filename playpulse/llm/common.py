@@ -5,13 +5,21 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playpulse.session import scratch_root
 
 #: ASCII white space: the bytes that end a word or pad a line.
 SPACE = "\x20\x09-\x0d"
+BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Lets Python workers take a few MB of rows at a time, unless the session says how many.
+    Spark's own limit counts rows, and ten thousand long texts need much memory."""
+    if spark.conf.get(BATCH_BYTES, None) is None:
+        spark.conf.set(BATCH_BYTES, str(4 << 20))
 
 
 def stored(df: DataFrame) -> DataFrame:
@@ -21,6 +29,7 @@ def stored(df: DataFrame) -> DataFrame:
     reads, and Spark plans joins from the measured size of the table.
     """
     spark = df.sparkSession
+    small_batches(spark)
     path = f"{scratch_root(spark)}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

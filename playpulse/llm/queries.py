@@ -1,7 +1,8 @@
 """The corpus operators applied to whole tables of a data folder.
 
 Every query takes ``(spark, root)``, where ``root`` holds ``documents.parquet``,
-``pages.parquet`` and ``labels.parquet``, and returns one row per document or page.
+``pages.parquet``, ``labels.parquet`` and ``embeddings.parquet``, and returns one row per
+document or page, or one per vector and component.
 """
 
 from __future__ import annotations
@@ -10,12 +11,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import (
-    exact_dedup, language_id, line_dedup, mixing, near_dedup, pieces, surrogates, syncmers, toxicity, url_filter,
+    exact_dedup, fill_in_middle, language_id, line_dedup, mixing, near_dedup, pieces, surrogates, syncmers,
+    token_counts, toxicity, url_filter, whitening,
 )
-from playpulse.llm.common import in_training_fold
+from playpulse.llm.common import in_training_fold, small_batches
+
+#: Tokens that a model takes at a time.
+CONTEXT_TOKENS = 1024
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    small_batches(spark)
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
@@ -85,3 +91,22 @@ def judged_urls(spark: SparkSession, root: str) -> DataFrame:
 def private_data_replaced(spark: SparkSession, root: str) -> DataFrame:
     """Every text with surrogates for the personal data and secrets found in it."""
     return surrogates.replace_entities(table(spark, root, "documents"), key="documents")
+
+
+def document_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens every text has, and whether they exceed a model's context."""
+    counted = token_counts.count_tokens(table(spark, root, "documents"), token_counts.default_rules())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def documents_to_fill(spark: SparkSession, root: str) -> DataFrame:
+    """Every text rearranged for filling in the middle, and restored from that: hashes of both."""
+    cut = fill_in_middle.fill_in_middle(table(spark, root, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding on the principal components of all, with equal variance on each."""
+    return whitening.whitened_components(table(spark, root, "embeddings"))
