@@ -65,21 +65,19 @@ def sample_per_class(rows: DataFrame, label: str, id_col: str, size: int) -> Dat
 
 
 def text_blocks(texts: list, size: int, overlap: int = 0) -> Iterator[list[tuple]]:
-    """Cuts a list of texts into blocks of about ``size`` characters, to bound memory.
+    """Deals a list of texts into blocks of about ``size`` characters, to bound memory.
 
-    Yields lists of (index in ``texts``, piece). A longer text comes in several
-    pieces; each begins with the last ``overlap`` characters of the one before.
+    Yields lists of (index in ``texts``, piece). Only texts longer than ``size`` are cut,
+    always at the same places; each further piece begins with the last ``overlap``
+    characters of the one before. Empty texts are left out.
     """
-    block, room = [], size
+    block, used = [], 0
     for i, text in enumerate(texts):
-        start = 0
-        while start < len(text):
-            piece = text[max(0, start - overlap):start + room]
-            block.append((i, piece))
-            start += room
-            room -= len(piece)
-            if room <= 0:
+        for start in range(0, len(text), size):
+            if block and (start or used + len(text) > size):
                 yield block
-                block, room = [], size
+                block, used = [], 0
+            block.append((i, text[max(0, start - overlap):start + size]))
+            used += len(block[-1][1])
     if block:
         yield block

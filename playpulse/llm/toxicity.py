@@ -1,10 +1,10 @@
 """Toxicity scores from a subsequence string kernel.
 
-Two words are alike by the three-letter subsequences they share, where every
+Two words are alike by the four-letter subsequences they share, where every
 skipped letter costs a factor: ``idxiot`` keeps most of ``idiot``. A support vector
 machine with this kernel learns from labelled sentences; Nystroem landmarks reduce
 it to a few kernel columns. The kernel is a product of subsequence weights, so the
-trained machine folds into one weight per letter triple, and scoring a text is a
+trained machine folds into one weight per subsequence, and scoring a text is a
 handful of table lookups per character, whatever the number of landmarks.
 
 A text's score follows from its worst word, the sum of its toxic words' values and its
@@ -18,27 +18,30 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from playpulse.llm.common import SPACE, sample_per_class, stored, text_blocks
 
 #: Labelled texts learned from, for each label; these bound all that fitting reads.
-SAMPLE_DOCS = 5000
+SAMPLE_DOCS = 3000
 #: Words of each label that the machine is fitted on, and landmarks of each label.
-TRAIN_WORDS, LANDMARKS = 3000, 160
+TRAIN_WORDS, LANDMARKS = 3000, 400
 #: Factor for each skipped letter, and the most letters skipped in a subsequence.
 DECAY, MAX_SKIPPED = 0.5, 2
-#: A word is a toxic witness from this many texts on, and above this share of them.
-MIN_TEXTS, WITNESS_SHARE = 5, 0.5
+#: A run of so many letters is a toxic witness if its toxic share is above this one by so
+#: many standard deviations of chance.
+RUN, WITNESS_SHARE, DEVIATIONS = 5, 0.5, 4.0
 #: Times that wrongly accused words are added to the negative examples.
-HARD_ROUNDS = 3
-RIDGE = 1e-5
+HARD_ROUNDS = 4
+RIDGE = 1e-6
 BLOCK_CHARS = 1 << 20
 
-#: Distances from the first letter to the second and third, with their weight.
-STEPS = [(a, b, DECAY ** (b - 2)) for b in range(2, 3 + MAX_SKIPPED) for a in range(1, b)]
+#: Distances from the first letter to the second, third and fourth, with their weight.
+STEPS = [(a, b, c, DECAY ** (c - 3)) for c in range(3, 4 + MAX_SKIPPED) for b in range(2, c) for a in range(1, b)]
+#: Subsequences are told apart by a hash of so many bits.
+HASH_BITS = 20
 
 
 def symbol_table() -> np.ndarray:
@@ -79,22 +82,23 @@ def letters(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 def norm(length: np.ndarray) -> np.ndarray:
     """Size of a word's subsequence weights, were all its subsequences different."""
-    total = sum(np.maximum(length - b, 0) * w * w for _, b, w in STEPS)
+    total = sum(np.maximum(length - c, 0) * w * w for _, _, c, w in STEPS)
     return np.sqrt(np.maximum(total, 1))
 
 
-def triples(s: np.ndarray, a: int, b: int) -> np.ndarray:
-    n = max(len(s) - b, 0)
-    s = s.astype(np.int32)
-    return s[:n] << 12 | s[a:a + n] << 6 | s[b:b + n]
+def subsequences(s: np.ndarray, a: int, b: int, c: int) -> np.ndarray:
+    """The hash of the subsequence that begins at each of the 32-bit symbols ``s``."""
+    n = max(len(s) - c, 0)
+    letters = s[:n] << 18 | s[a:a + n] << 12 | s[b:b + n] << 6 | s[c:c + n]
+    return letters * np.uint32(2654435769) >> np.uint32(32 - HASH_BITS)
 
 
 def word_features(word: str) -> dict[int, float]:
     """Subsequence weights of one word, scaled by ``norm``."""
     s, _ = letters(word.encode())
     out: dict[int, float] = {}
-    for a, b, weight in STEPS:
-        for t in triples(s, a, b).tolist():
+    for a, b, c, weight in STEPS:
+        for t in subsequences(s.astype(np.uint32), a, b, c).tolist():
             out[t] = out.get(t, 0.0) + weight
     size = float(norm(np.array(len(s))))
     return {t: v / size for t, v in out.items()}
@@ -102,7 +106,7 @@ def word_features(word: str) -> dict[int, float]:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    weights: np.ndarray  # one for each letter triple
+    weights: np.ndarray  # one for each hashed subsequence
     bias: float
     curve: tuple[float, ...] = (0.0,) * 4  # logistic weights of ``evidence`` and their constant
 
@@ -121,9 +125,10 @@ class ToxicityModel:
         ends = ends - ends[0]
         to_end = np.repeat(ends[1:], np.diff(ends)) - np.arange(ends[-1])  # to the 0 that closes the word
         total = np.zeros(len(to_end), np.float32)
-        for a, b, weight in STEPS:
-            t = triples(s, a, b)
-            total[:len(t)] += self.weights[t] * np.float32(weight) * (to_end[:len(t)] >= b)
+        s = s.astype(np.uint32)
+        for a, b, c, weight in STEPS:
+            t = subsequences(s, a, b, c)
+            total[:len(t)] += self.weights[t] * np.float32(weight) * (to_end[:len(t)] >= c)
         values = np.add.reduceat(total, ends[:-1]) / norm(np.diff(ends) + 1) + self.bias
         text = np.searchsorted(starts, at, "right") - 1
         first = np.flatnonzero(np.diff(text, prepend=-1))
@@ -141,9 +146,9 @@ def fit_machine(toxic: dict[str, int], clean: dict[str, int], landmarks: int = L
     marks = [*words[:min(len(toxic), landmarks)], *words[len(toxic):len(toxic) + landmarks]]
 
     used = np.unique([t for mark in marks for t in mark])
-    place = np.full(1 << 18, len(used))
+    place = np.full(1 << HASH_BITS, len(used))
     place[used] = np.arange(len(used))
-    columns = np.zeros((len(used) + 1, len(marks)))  # the last row is for triples of no landmark
+    columns = np.zeros((len(used) + 1, len(marks)))  # the last row is for subsequences of no landmark
     for j, mark in enumerate(marks):
         columns[place[list(mark)], j] = list(mark.values())
 
@@ -166,7 +171,7 @@ def fit_machine(toxic: dict[str, int], clean: dict[str, int], landmarks: int = L
         if np.allclose(new, w):
             break
         w = new
-    weights = np.zeros(1 << 18, np.float32)
+    weights = np.zeros(1 << HASH_BITS, np.float32)
     weights[used] = columns[:-1] @ (whiten @ w[:-1])
     return ToxicityModel(weights, float(w[-1]))
 
@@ -189,6 +194,31 @@ def word_counts(texts: DataFrame) -> DataFrame:
         F.sum("label").alias("toxic"), F.count(F.lit(1)).alias("n")).where("word != ''")
 
 
+def mainly_toxic() -> Column:
+    """Whether ``toxic`` of ``n`` uses are surely more than their share: the lower bound of
+    the interval that chance allows."""
+    share, n, z = F.col("toxic") / F.col("n"), F.col("n"), DEVIATIONS
+    low = (share + z * z / (2 * n) - z * F.sqrt(share * (1 - share) / n + z * z / (4 * n * n))) / (1 + z * z / n)
+    return low > WITNESS_SHARE
+
+
+def witness_words(counts: DataFrame) -> DataFrame:
+    """``counts`` (word, toxic, n) with ``witness``: whether the word is found mainly in toxic
+    sentences, or some run of ``RUN`` letters in it is, edges included. Insults come with
+    many endings, each of them rare; what they share is a run. Words that are witnesses by
+    themselves say nothing about their runs, which harmless words may have too."""
+    edged = F.concat(F.lit("<"), "word", F.lit(">"))
+    starts = F.sequence(F.lit(1), F.greatest(F.length(edged) - RUN + 1, F.lit(1)))
+    run = F.explode(F.array_distinct(F.transform(starts, lambda i: F.substring(edged, i, F.lit(RUN))))).alias("run")
+    others = counts.where(~mainly_toxic())
+    runs = others.select(run, "toxic", "n").groupBy("run").agg(
+        F.sum("toxic").alias("toxic"), F.sum("n").alias("n"))
+    words = others.where(F.col("toxic") > WITNESS_SHARE * F.col("n")).select("word", run).join(
+        runs.where(mainly_toxic()).select("run"), "run", "left_semi").select("word").distinct()
+    return counts.join(words.withColumn("by_run", F.lit(True)), "word", "left").withColumn(
+        "witness", mainly_toxic() | F.col("by_run").isNotNull()).drop("by_run")
+
+
 def with_evidence(rows: DataFrame, text_col: str, model: ToxicityModel, keep: list[str]) -> DataFrame:
     """Columns ``keep`` and the ``worst``, ``total`` and ``words`` of each text."""
     given = rows.select(*keep, F.col(text_col).cast("binary").alias("_text"))
@@ -224,7 +254,7 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
           label_col: str = "toxic", sample_docs: int = SAMPLE_DOCS) -> ToxicityModel | None:
     """Learns from sentences of up to ``sample_docs`` labelled texts of each label.
 
-    Words found mainly in toxic sentences are the positive examples. The negative
+    Words with a run of letters found mainly in toxic sentences are the positive examples. The negative
     ones are the commonest other words, then those that the machine so far takes for
     toxic. The curve from evidence to score is fitted on the sampled texts, weighted
     to the labels' shares of all labelled rows. None if no word tells the labels apart.
@@ -233,12 +263,9 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     picked = stored(sample_per_class(known, "label", "id", sample_docs))
     texts = stored(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
                    .join(F.broadcast(picked), "id"))
-    counts = stored(word_counts(texts))
-    # Lower bound of a 95 % interval for the share of toxic texts.
-    share, n = F.col("toxic") / F.col("n"), F.col("n")
-    low = (share + 1.92 / n - 1.96 * F.sqrt(share * (1 - share) / n + 0.96 / (n * n))) / (1 + 3.84 / n)
-    witnesses = counts.where((n >= MIN_TEXTS) & (low > WITNESS_SHARE)).orderBy(F.desc("toxic"), "word")
-    others = counts.where(low <= WITNESS_SHARE)
+    counts = stored(witness_words(stored(word_counts(texts))))
+    witnesses = counts.where("witness").orderBy(F.desc("toxic"), "word")
+    others = counts.where("not witness")
 
     def top(rows: DataFrame) -> dict[str, int]:
         return {r.word: r.n for r in rows.select("word", "n").limit(TRAIN_WORDS).collect()}
