@@ -39,6 +39,8 @@ CLASS_SHINGLES = 8
 #: rest are paired off.
 LEADERS, LEADER_PASSES = 8, 4
 CHUNK_BYTES = 1 << 20
+#: Words from this length on are replaced by a digest before they are hashed.
+LONG_WORD = re.compile(rb"[^ \t-\r]{%d,}" % (CHUNK_BYTES // 2))
 
 _WORD, _NEXT, _MIX = 0x9E3779B97F4A7C15 | 1, 0xC2B2AE3D27D4EB4F, np.uint64(0xD6E8FEB86659FD93)
 
@@ -77,17 +79,17 @@ def word_hashes(data: bytes) -> np.ndarray:
 
 
 def chunks_of_words(data: bytes) -> Iterator[bytes]:
-    """Pieces of at most ``CHUNK_BYTES``, cut at white space. A longer word is replaced
-    by a digest of itself."""
-    if len(data) <= CHUNK_BYTES:
-        yield data
-        return
-    for word in re.finditer(rb"[^ \t-\r]{%d,}" % (CHUNK_BYTES // 2), data):
-        before, after = data[:word.start()], data[word.end():]
-        yield from chunks_of_words(before)
+    """Pieces of at most ``CHUNK_BYTES``, cut at white space. A very long word is replaced
+    by a digest of itself, in texts of any length."""
+    start = 0
+    for word in LONG_WORD.finditer(data) if 2 * len(data) >= CHUNK_BYTES else ():
+        yield from cut_at_space(data[start:word.start()])
         yield b"\x00" + hashlib.sha256(word[0]).digest().hex().encode()
-        yield from chunks_of_words(after)
-        return
+        start = word.end()
+    yield from cut_at_space(data[start:])
+
+
+def cut_at_space(data: bytes) -> Iterator[bytes]:
     start = 0
     while start < len(data):
         end = start + CHUNK_BYTES
@@ -173,65 +175,74 @@ def can_be_similar(x: bytes, y: bytes, a: int, b: int) -> bool:
     return similar(common, a, b)
 
 
-def per_text(docs: DataFrame, schema: str, rows) -> DataFrame:
-    """Rows for each text of ``docs`` (id, text): ``rows(shingles)`` gives columns of
-    equal length, which follow the id."""
-    names = [c.split()[0] for c in schema.split(", ")]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, found, waiting = [], [], 0
-            for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                columns = rows(shingles(text.as_py()))
-                ids.append(np.full(len(columns[0]), i))
-                found.append(columns)
-                waiting += len(columns[0])
-                if waiting > 1 << 18:
-                    yield joined(ids, found)
-                    ids, found, waiting = [], [], 0
-            if ids:
-                yield joined(ids, found)
-
-    def joined(ids: list, found: list) -> pa.RecordBatch:
+def text_rows(batches: Iterator[pa.RecordBatch], names: list[str], rows) -> Iterator[pa.RecordBatch]:
+    """For each (id, text) what ``rows(shingles)`` gives, columns of equal length, with the
+    id in front."""
+    def joined() -> pa.RecordBatch:
         columns = [np.concatenate(c) if isinstance(c[0], np.ndarray) else sum(c, []) for c in zip(*found)]
         return pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), *map(pa.array, columns)], ["id", *names])
 
-    return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, f"id long, {schema}")
+    for batch in batches:
+        ids, found, waiting = [], [], 0
+        for i, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            columns = rows(shingles(text.as_py()))
+            ids.append(np.full(len(columns[0]), i))
+            found.append(columns)
+            waiting += len(columns[0])
+            if waiting > 1 << 18:
+                yield joined()
+                ids, found, waiting = [], [], 0
+        if ids:
+            yield joined()
 
 
-def set_keys(h: np.ndarray) -> list[np.ndarray]:
-    """Size, two independent hashes and the outline of a set of shingles."""
-    return [np.array([len(h)]), *(np.array([mixed(h * np.uint64(k)).sum(dtype=np.uint64)]).view(np.int64)
-                                  for k in (_NEXT, _WORD)), [outline(h)]]
+def per_text(docs: DataFrame, schema: str, rows) -> DataFrame:
+    """Rows for each text of ``docs`` (id, text), see ``text_rows``."""
+    names = [c.split()[0] for c in schema.split(", ")]
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(
+        lambda batches: text_rows(batches, names, rows), f"id long, {schema}")
+
 
+def set_hash(h: np.ndarray, k: int = _NEXT) -> np.ndarray:
+    """A hash of a set of shingles, as an array of one whole number."""
+    return np.array([mixed(h * np.uint64(k)).sum(dtype=np.uint64)]).view(np.int64)
 
-def shingle_counts(docs: DataFrame) -> np.ndarray:
-    """Sums of document frequencies in a fixed table of hashed counters. Each task sends
-    its own table in blocks, which are added up one after the other."""
-    schema = pa.schema([("block", pa.int64()), ("n", pa.binary())])
 
-    def blocks(tables: dict[int, np.ndarray]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"block": k, "n": v.tobytes()} for k, v in tables.items()], schema)
+def set_keys(docs: DataFrame) -> DataFrame:
+    """The size, two independent hashes and the outline of each text's set of shingles, with
+    ``block`` -1. In the same pass each task counts in how many sets every cell of a fixed
+    table occurs; its counts come in ``data``, cut in blocks from 0 on."""
+    schema = "id long, n long, hash_a long, hash_b long, data binary, block long"
+    names = [c.split()[0] for c in schema.split(", ")]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for text in batch.column(0):
-                total[cells(shingles(text.as_py()))] += 1  # two of a text in one cell count once
-        yield blocks(dict(enumerate(total.reshape(-1, BLOCK_CELLS))))
 
+        def rows(h: np.ndarray) -> list:
+            total[cells(h)] += 1  # two of a text in one cell count once
+            return [np.array([len(h)]), set_hash(h), set_hash(h, _WORD), [outline(h)], np.array([-1])]
+
+        yield from text_rows(batches, names[1:], rows)
+        none = pa.array([None], pa.int64())
+        for k, part in enumerate(total.reshape(-1, BLOCK_CELLS)):
+            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([part.tobytes()]), pa.array([k])], names)
+
+    return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, schema)
+
+
+def shingle_counts(parts: DataFrame) -> np.ndarray:
+    """The sum of all tasks' counts (block, data), added up block by block."""
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, n in zip(batch.column(0).to_pylist(), batch.column(1)):
                 total[k] = total.get(k, 0) + np.frombuffer(n.as_py(), np.int64)
-        yield blocks(total)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(list(total), pa.int64()), pa.array([n.tobytes() for n in total.values()], pa.binary())], ["block", "data"])
 
-    table = docs.select(F.col("text").cast("binary")).mapInArrow(count, "block long, n binary") \
-        .repartition("block").mapInArrow(add, "block long, n binary").collect()  # CELLS numbers in all
     counts = np.zeros((CELLS // BLOCK_CELLS, BLOCK_CELLS), np.int64)
-    for row in table:
-        counts[row.block] = np.frombuffer(row.n, np.int64)
+    for row in parts.select("block", "data").repartition("block").mapInArrow(add, "block long, data binary").collect():
+        counts[row.block] = np.frombuffer(row.data, np.int64)  # CELLS numbers in all
     return counts.reshape(-1)
 
 
@@ -341,18 +352,24 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     document of several texts and get one component.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    prints = stored(per_text(given, "n long, hash_a long, hash_b long, data binary", set_keys))
+    keys = stored(set_keys(given))
+    prints = keys.where("block < 0")
     key = ["n", "hash_a", "hash_b"]
     equal = prints.where("n > 0").groupBy(*key).agg(F.min("id").alias("first"))
     firsts = stored(prints.join(equal, key, "left").select("id", "n", F.coalesce("first", "id").alias("first")))
 
-    counts = shingle_counts(given)
+    counts = shingle_counts(keys.where("block >= 0"))
     typical = float(np.median(counts))
     frequent = typical + max(8.0, FREQUENT_DEVIATIONS * typical ** 0.5)
-    index = stored(per_text(given, "sig long", lambda h: [signatures(h, counts, frequent).view(np.int64)
-                                                          if len(h) else np.empty(0, np.int64)]))
-    shared = index.groupBy("sig").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    members = index.join(shared.select("sig"), "sig").join(firsts, "id")
+
+    def indexed(h: np.ndarray) -> list[np.ndarray]:
+        found = signatures(h, counts, frequent).view(np.int64) if len(h) else np.empty(0, np.int64)
+        return [found, np.repeat(set_hash(h), len(found))]
+
+    # Equal sets are filed under their hash, so that copies make no candidates.
+    index = stored(per_text(given, "sig long, hash_a long", indexed).select("sig", "hash_a"))
+    shared = index.groupBy("sig").agg(F.min("hash_a").alias("low"), F.max("hash_a").alias("high")).where("low < high")
+    members = index.join(shared.select("sig"), "sig").distinct().join(equal.select("hash_a", "n", "first"), "hash_a")
     # Only sets of similar size can be alike: a signature is split by size class.
     size = F.floor(F.log("n") / np.log(1.25) + 1e-9)
     members = members.withColumn("size", F.explode(F.array(size, size + 1)))

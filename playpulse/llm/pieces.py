@@ -28,6 +28,8 @@ SPACE = "\u2581"
 LITERAL = "\ufdd0"
 NBEST = 2
 BLOCK_CHARS = 1_000_000
+#: Solved words that a task remembers before it starts afresh.
+KEPT_WORDS = 300_000
 WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 
@@ -219,17 +221,31 @@ def gathered(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 class Encoder:
+    """Encodes texts and remembers the words that it has solved, up to ``KEPT_WORDS``."""
+
     def __init__(self, model: PieceModel, nbest: int):
         self.model, self.nbest, self.lattice = model, nbest, WordLattice(model)
         self.vocabulary = {p: (i, float(model.score[i])) for i, p in enumerate(model.text) if p}
         self.longest = max(map(len, self.vocabulary))
+        self.forget()
+
+    def forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.solved = np.zeros(1, np.int64), np.empty(0, np.int32), np.empty(0), np.empty(0)
 
     def encode(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
         """For each text its best (score, ids), best first."""
-        index: dict[str, int] = {}
+        if len(self.index) > KEPT_WORDS:
+            self.forget()
+        index, known = self.index, len(self.index)
         tokens = [np.array([index.setdefault(w, len(index)) for w in WORDS.findall(marked(t))]) for t in texts]
         words = list(index)
-        offset, ids, best, second = self.lattice.solve(words)
+        if len(words) > known:
+            offset, ids, best, second = self.solved
+            more = self.lattice.solve(words[known:])
+            self.solved = (np.concatenate([offset, more[0][1:] + offset[-1]]), np.concatenate([ids, more[1]]),
+                           np.concatenate([best, more[2]]), np.concatenate([second, more[3]]))
+        offset, ids, best, second = self.solved
         counts, gap = np.diff(offset), best - second
         out = []
         for own in tokens:

@@ -34,16 +34,17 @@ GIVEN = {
              "Stephanie|Susan|Teresa|Ursula|Victoria",
 }
 TITLE, FIRST_NAME = "|".join(TITLES.values()), "|".join(GIVEN.values())
-NAME = rf"(?!(?:{TITLE})\b)\p{{Lu}}(?:\p{{L}}|['’-]\p{{Lu}})+"
+NAME = rf"(?!(?:{TITLE})\b)\p{{Lu}}(?:\p{{L}}|['’-]\p{{Lu}})++"
 #: What stands before a secret, and the secret: up to the closing quote or a space. One
 #: that is masked already is none.
 LABEL = r"""(?=[AaPpSsTt])(?i:pass(?:word|wd|phrase|code)|pwd|(?<=_)pass|token|secret(?:[_-]?access)?(?:[_-]?key)?|(?:api|access|private|auth)[_-]?key)""" \
         r"""(?:\\?["'])?+\s*+(?:=>|[=:])\s*+(?:\\?["'])?+"""
-SECRET = r"""(?![*•●]+(?:[\s"',;\\]|$))(?:(?<=["'])(?:[^"'\n\\]|\\(?!["'])){6,200}(?=\\?["'])|(?:[^\s"',;\\]|\\(?!["'])){6,})"""
+SECRET = r"""(?![*•●]+(?:[\s"',;\\]|$))(?:(?<=["'])(?:[^"'\n\\]|\\(?!["'])){6,200}+(?=\\?["'])|(?:[^\s"',;\\]|\\(?!["'])){6,}+)"""
 #: What counts as an entity, by kind. Java regular expressions without groups; the first
-#: character is tested first, as most places in a text fail there.
+#: character is tested first, as most places in a text fail there. Repeated alternatives are
+#: possessive or bounded, as Java takes stack for each repetition else.
 KINDS = {
-    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+){0,126}\.[A-Za-z]{2,}",
     "secret": rf"{LABEL}{SECRET}|\bAKIA[0-9A-Z]{{16}}\b",
     "address": r"\b(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)\b",
     # With a country code, after a word such as "phone", or in a format usual in a country.

@@ -11,7 +11,8 @@ import regex
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playpulse.llm import fill_in_middle, queries, token_counts, whitening
+from playpulse.llm import fill_in_middle, near_dedup, queries, surrogates, token_counts, toxicity, whitening
+from playpulse.llm.common import text_blocks
 from tests.llm.test_operators import ODD, documents, prose
 
 
@@ -131,3 +132,37 @@ def test_queries_return_every_row(spark, tmp_path):
     for r in queries.documents_to_fill(spark, str(tmp_path)).collect():
         assert r.restored_sha256 == hashlib.sha256((MIXED[r.doc_id] or "").encode()).hexdigest()
     assert queries.whitened_embeddings(spark, str(tmp_path)).count() == 2
+
+
+def test_very_long_tokens_are_replaced(spark):
+    long = "aB3" * 33_334
+    texts = [f"token={long} end", f"Mr. A{long.replace('3', 'c').lower()} left", f"write to me@{long}.com", f'"password": "{long}" end',
+             f"write to me@{'ab.' * 50_000}com"]  # made-up secrets, names and addresses
+    rows = surrogates.replace_entities(documents(spark, texts), "key").collect()
+    assert all(r.n_found >= 1 and r.text != texts[r.doc_id] for r in rows)
+
+
+def test_near_duplicates_with_very_long_words(spark):
+    long = "w" * 600_000
+    texts = [f"{prose(1, 100)} {long} {prose(2, 100)}", f"{prose(1, 100)} {long} {prose(2, 100)} {'v' * 500_000}"]
+    assert {r.component_id for r in near_dedup.near_duplicates(documents(spark, texts)).collect()} == {0}
+
+
+def test_toxic_stems_with_many_endings_are_found(spark):
+    draw = random.Random(2)
+    ends = ["".join(draw.choices("abcdefgh", k=draw.randint(1, 4))) for _ in range(400)]
+    # Made-up insults: a stem that no harmless text has, with an ending that hardly repeats.
+    texts = [f"{prose(k, 30)} {'vorzk' + ends[k] if k % 2 else ''} {prose(k + 1000, 30)}" for k in range(400)]
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("toxic"))
+    model = toxicity.learn(docs.where("doc_id < 300"), labels.where("doc_id < 300"))
+    right = [(r.score >= 0.5) == bool(r.doc_id % 2) for r in toxicity.score(docs.where("doc_id >= 300"), model).collect()]
+    assert sum(right) >= 95
+
+
+def test_scores_do_not_depend_on_batches():
+    texts = [prose(k, 50) for k in range(20)] + ["x" * 250]
+    blocks = list(text_blocks(texts, 100, overlap=5))
+    assert [b for b in blocks if len(b[0][1]) > 105 or len(b) > 1 and b[0][0] == 20] == []
+    whole = [texts[20][max(0, s - 5):s + 100] for s in (0, 100, 200)]
+    assert [p for b in blocks for i, p in b if i == 20] == whole
