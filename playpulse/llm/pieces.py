@@ -231,6 +231,7 @@ class Encoder:
 
     def forget(self) -> None:
         self.index: dict[str, int] = {}
+        self.options: dict[str, list[tuple[float, list[int]]]] = {}
         self.solved = np.zeros(1, np.int64), np.empty(0, np.int32), np.empty(0), np.empty(0)
 
     def encode(self, texts: list[str]) -> list[list[tuple[float, np.ndarray]]]:
@@ -258,7 +259,10 @@ class Encoder:
                     np.argpartition(gap[own], self.nbest - 1)[:self.nbest - 1]
                 choices = [(0.0, {})]  # loss, and the words that differ with their ids
                 for k in near.tolist():
-                    options = best_segmentations(words[own[k]], self.vocabulary, self.longest, self.model, self.nbest)
+                    word = words[own[k]]
+                    if (options := self.options.get(word)) is None:
+                        options = self.options[word] = best_segmentations(
+                            word, self.vocabulary, self.longest, self.model, self.nbest)
                     choices = heapq.nsmallest(self.nbest, (
                         (loss + options[0][0] - score, changed | ({k: other} if rank else {}))
                         for loss, changed in choices for rank, (score, other) in enumerate(options)), key=lambda c: c[0])
