@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 import datetime as dt
 import uuid
 
-from playpulse.plans import attribution, bronze as bronze_plans, kpi, messages, quality
-from playpulse.plans import jobs, reports, retention, silver, star
+from playpulse.plans import attribution, audience, audit, bronze as bronze_plans, kpi, messages, quality
+from playpulse.plans import jobs, operations, refresh, reports, retention, silver, star
 from playpulse.session import prepare_session, scratch_root
 from playpulse.sources import landing
+from playpulse.sources.dated_tables import DatedTables
 from playpulse.sources.bronze import BRONZE_SCHEMA, read_all_bronze, read_bronze, read_topic
 from playpulse.streaming import landing as streaming_landing
 from playpulse.sources.topics import (
@@ -604,3 +605,53 @@ def land_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
                                       processing_time=None)
     q.awaitTermination()
     return streaming_landing.read_landed(spark, f"{run}/tables")
+
+
+#: Rows landed before this day are the history that the daily jobs start from.
+DAILY_FROM = dt.date(2024, 3, 1)
+
+
+def silver_daily_operations(spark: SparkSession, root: str) -> DataFrame:
+    """The silver tables after a backfill and every later landing day's merge, labelling and
+    purge, in a database of their own."""
+    prepare_session(spark)
+    policy = spark.read.parquet(f"{root}/retention_config.parquet")
+    location = _run_folder(spark, "daily")
+    tables = operations.run_days(spark, read_all_bronze(spark, root), policy, DAILY_FROM,
+                                 f"daily_{uuid.uuid4().hex}", location)
+    return operations.refined_rows(tables)
+
+
+def _silver_of(bronze: DataFrame) -> dict[str, DataFrame]:
+    """Silver tables of some bronze rows, stored, with engagements labelled."""
+    plain = operations.at_once([lambda t=t: operations.staged(silver.silver_events(bronze, t.topic)) for t in TOPICS])
+    out = dict(zip((t.silver for t in TOPICS), plain))
+    out["silver_engagements"] = operations.staged(attribution.label_engagements(
+        out["silver_engagements"], *(out[n] for n in operations.EVIDENCE)))
+    return out
+
+
+def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
+    """Which days of the stored facts changed when the rows since DAILY_FROM landed; only
+    those were rewritten."""
+    prepare_session(spark)
+    bronze = read_all_bronze(spark, root)
+    tables = DatedTables(spark, f"gold_{uuid.uuid4().hex}", _run_folder(spark, "gold"), refresh.DAY)
+    refresh.refresh_gold(tables, _silver_of(bronze.where(f"ingested_at < timestamp'{DAILY_FROM}'")))
+    return refresh.refresh_gold(tables, _silver_of(bronze))
+
+
+def landing_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and partition: messages landed, repeated, missing, refused or late."""
+    prepare_session(spark)
+    return audit.landing_audit(read_all_bronze(spark, root))
+
+
+def concurrent_streams(spark: SparkSession, root: str) -> DataFrame:
+    """Peak number of streams at the same time in each hour."""
+    return audience.concurrent_streams(Layers(spark, root).sessions)
+
+
+def similar_titles(spark: SparkSession, root: str) -> DataFrame:
+    """For each title the ten most often played by the same users."""
+    return audience.similar_titles(Layers(spark, root).unlabelled_engagements)
