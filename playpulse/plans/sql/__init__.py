@@ -21,26 +21,24 @@ DEPENDS: dict[str, list[str]] = {
     "date_bounds": ["dim_time"],
     "country_options": ["dim_user"],
     "report_periods": ["date_bounds"],
-    "funnel_trend": ["discovery_funnel", "dim_time"],
+    "funnel_trend": ["dim_time"],
     "funnel_summary": ["funnel_trend"],
     "leading_surfaces": ["funnel_trend"],
-    "best_slots": ["discovery_funnel", "dim_time"],
+    "best_slots": ["dim_time"],
     "best_slots_summary": ["best_slots"],
-    "exposure_summary": ["exposure_decay"],
-    "slot_scorecard": ["slot_quality"],
     "slot_scorecard_summary": ["slot_scorecard"],
     "micro_intent_by_surface": ["dim_time"],
-    "time_to_value_summary": ["time_to_value", "dim_time"],
+    "time_to_value_summary": ["dim_time"],
     "recent_friction_rows": ["dim_time"],
     "friction_cvr_trend": ["recent_friction_rows"],
     "friction_trend": ["recent_friction_rows"],
     "surface_breakdown": ["recent_friction_rows"],
-    "headline_kpis": ["wide_session", "wide_engagement", "slot_quality", "dim_time"],
+    "headline_kpis": ["wide_session", "wide_engagement", "dim_time"],
 }
 
 
 #: KPI results that some report statements read as tables.
-KPI_TABLES = ("micro_intent", "friction_adjusted_cvr")
+KPI_TABLES = ("micro_intent", "friction_adjusted_cvr", "discovery_funnel", "exposure_decay", "time_to_value", "slot_quality")
 
 
 def statement(name: str) -> str:

@@ -29,7 +29,10 @@ def test_silver_matches_reference_sql(spark, folder, table):
 
 
 READS_KPI = {"micro_intent": ["micro_intent_by_surface"],
-             "friction_adjusted_cvr": ["friction_cvr_trend", "friction_trend", "surface_breakdown"]}
+             "friction_adjusted_cvr": ["friction_cvr_trend", "friction_trend", "surface_breakdown"],
+             "discovery_funnel": ["funnel_trend", "funnel_summary", "leading_surfaces", "best_slots", "best_slots_summary"],
+             "exposure_decay": ["exposure_summary"], "time_to_value": ["time_to_value_summary"],
+             "slot_quality": ["slot_scorecard", "slot_scorecard_summary", "headline_kpis"]}
 
 BRONZE_STATEMENTS = [
     "silver_envelope", "session_friction_inputs", "exposure_sequence", "late_arrivals",
@@ -51,5 +54,6 @@ def test_query_matches_reference_sql_over_bronze(spark, folder, name):
     con = bronze_con(data_dir(folder))
     for kpi in KPI_TABLES:
         if name in READS_KPI.get(kpi, ()):
-            con.register(kpi, pa.Table.from_pylist([r.asDict() for r in getattr(Q, kpi)(spark, data_dir(folder)).collect()]))
+            table = pa.Table.from_pandas(getattr(Q, kpi)(spark, data_dir(folder)).toPandas(), preserve_index=False)
+            con.register(kpi, table)
     assert_same(rows_of_spark(df, cols), rows_of_duck(con, over_bronze(with_dependencies(name)), cols))
