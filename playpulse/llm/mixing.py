@@ -182,9 +182,9 @@ def mixed_documents(docs: DataFrame, mixed: DataFrame, id_col: str = "doc_id", t
     ``length_col``, if given, is set to the new text's length. Rows follow the mix's
     shards and the positions in them.
     """
-    drawn = mixed.groupBy("doc_id", "repeat").agg(
+    drawn = stored(mixed.groupBy("doc_id", "repeat").agg(
         F.sort_array(F.collect_set("block")).alias("_drawn"), F.first("blocks").alias("_blocks"),
-        F.min(F.struct("shard", "position")).alias("_place")).withColumnRenamed("doc_id", "_id")
+        F.min(F.struct("shard", "position")).alias("_place")).withColumnRenamed("doc_id", "_id"))
     rows = docs.join(drawn, docs[id_col] == F.col("_id"))
     # Each word with the white space before it; blocks are even runs of these.
     words = F.regexp_extract_all(F.col(text_col), F.lit(f"[{SPACE}]*[^{SPACE}]+"), F.lit(0))
