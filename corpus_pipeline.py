@@ -3,6 +3,10 @@
 Each stage takes ``(spark, docs, root)``, works on all rows that the stage before it
 kept, and returns what goes on. ``run`` applies them to the documents of a data folder
 and stores every stage's result, so a failure repeats one stage at most.
+
+In every stage null and empty texts are documents like others (all of them are copies of
+each other), texts may have any length, rows that repeat an id are decided on one by one,
+and an empty table stays empty.
 """
 
 from __future__ import annotations
@@ -24,7 +28,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Removes texts that count as toxic."""
     rows = numbered(docs)
     model = toxicity.learn(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    rejected = toxicity.score(rows, model, id_col="_row").where("score >= 0.5").select(F.col("doc_id").alias("_row"))
+    rejected = stored(toxicity.score(rows, model, id_col="_row").where("score >= 0.5").select(F.col("doc_id").alias("_row")))
     return rows.join(rejected, "_row", "left_anti").select(docs.columns)
 
 
@@ -32,7 +36,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFr
     """Keeps one row of each group of equal texts, one with the largest id."""
     rows = numbered(docs)
     groups = exact_dedup.duplicate_groups(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
-    dropped = groups.where("not kept").select("doc_id._row")
+    dropped = stored(groups.where("not kept").select("doc_id._row"))
     return rows.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
@@ -40,8 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     """Keeps one row of each group of near copies, one with the smallest id."""
     rows = numbered(docs)
     groups = near_dedup.near_duplicates(rows, id_col="_row").select(F.col("doc_id").alias("_row"), "component_id")
-    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
-        F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row")
+    kept = stored(groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(
+        F.min(F.struct("doc_id", "_row")).alias("first")).select("first._row"))
     return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
