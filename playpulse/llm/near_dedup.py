@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -211,7 +212,7 @@ def set_hash(h: np.ndarray, k: int = _NEXT) -> np.ndarray:
 def set_keys(docs: DataFrame) -> DataFrame:
     """The size, two independent hashes and the outline of each text's set of shingles, with
     ``block`` -1. In the same pass each task counts in how many sets every cell of a fixed
-    table occurs; its counts come in ``data``, cut in blocks from 0 on."""
+    table occurs; its counts come compressed in ``data``, cut in blocks from 0 on."""
     schema = "id long, n long, hash_a long, hash_b long, data binary, block long"
     names = [c.split()[0] for c in schema.split(", ")]
 
@@ -225,7 +226,7 @@ def set_keys(docs: DataFrame) -> DataFrame:
         yield from text_rows(batches, names[1:], rows)
         none = pa.array([None], pa.int64())
         for k, part in enumerate(total.reshape(-1, BLOCK_CELLS)):
-            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([part.tobytes()]), pa.array([k])], names)
+            yield pa.RecordBatch.from_arrays([none, none, none, none, pa.array([zlib.compress(part.tobytes(), 1)]), pa.array([k])], names)
 
     return docs.select("id", F.col("text").cast("binary")).mapInArrow(run, schema)
 
@@ -236,7 +237,7 @@ def shingle_counts(parts: DataFrame) -> np.ndarray:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for k, n in zip(batch.column(0).to_pylist(), batch.column(1)):
-                total[k] = total.get(k, 0) + np.frombuffer(n.as_py(), np.int64)
+                total[k] = total.get(k, 0) + np.frombuffer(zlib.decompress(n.as_py()), np.int64)
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(total), pa.int64()), pa.array([n.tobytes() for n in total.values()], pa.binary())], ["block", "data"])
 
