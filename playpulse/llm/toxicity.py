@@ -240,8 +240,9 @@ def with_evidence(rows: DataFrame, text_col: str, model: ToxicityModel, keep: li
 
 def fit_curve(worst: np.ndarray, total: np.ndarray, words: np.ndarray, y: np.ndarray,
               weight: np.ndarray) -> tuple[float, ...]:
-    """Logistic regression of the labels on the evidence, by Newton's method."""
-    x = np.column_stack([worst, np.log1p(total), np.log1p(words), np.ones(len(y))])
+    """Logistic regression of the labels on the evidence, by Newton's method. Whether the
+    worst word is toxic at all counts more than how much."""
+    x = np.column_stack([worst / (1 + np.abs(worst)), np.log1p(total), np.log1p(words), np.ones(len(y))])
     w = np.zeros(4)
     for _ in range(30):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
@@ -295,5 +296,5 @@ def score(docs: DataFrame, model: ToxicityModel | None, id_col: str = "doc_id",
     if model is None:
         return given.select("doc_id", F.lit(0.0).alias("score"))
     a, b, c, d = model.curve
-    z = a * F.col("worst") + b * F.log1p("total") + c * F.log1p("words") + d
+    z = a * F.col("worst") / (1 + F.abs("worst")) + b * F.log1p("total") + c * F.log1p("words") + d
     return with_evidence(given, "text", model, ["doc_id"]).select("doc_id", (1 / (1 + F.exp(-z))).alias("score"))
