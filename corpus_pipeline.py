@@ -11,6 +11,7 @@ and an empty table stays empty.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +25,18 @@ def numbered(docs: DataFrame) -> DataFrame:
     return stored(docs.withColumn("_row", F.monotonically_increasing_id()))
 
 
+def placed(docs: DataFrame) -> DataFrame:
+    """``docs`` with the place of each row in its file in ``_row``, which needs no copy;
+    tables that don't come from files are numbered."""
+    try:
+        return docs.withColumn("_row", F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return numbered(docs)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Removes texts that count as toxic."""
-    rows = numbered(docs)
+    rows = placed(docs)
     model = toxicity.learn(docs, spark.read.parquet(f"{root}/labels.parquet"))
     rejected = stored(toxicity.score(rows, model, id_col="_row").where("score >= 0.5").select(F.col("doc_id").alias("_row")))
     return rows.join(rejected, "_row", "left_anti").select(docs.columns)
@@ -34,7 +44,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keeps one row of each group of equal texts, one with the largest id."""
-    rows = numbered(docs)
+    rows = placed(docs)
     groups = exact_dedup.duplicate_groups(rows.withColumn("_key", F.struct("doc_id", "_row")), id_col="_key")
     dropped = stored(groups.where("not kept").select("doc_id._row"))
     return rows.join(dropped, "_row", "left_anti").select(docs.columns)
