@@ -46,6 +46,16 @@ def text_field(v: Column, path: str) -> Column:
     return F.try_variant_get(v, path, "string")
 
 
+def spelled_field(text: Column, v: Column, name: str) -> Column:
+    """A field of the object ``text``, parsed as ``v``, as text; numbers keep the spelling that
+    they have in ``text``, which parsing loses (``1e3``, ``1.50``)."""
+    value = text_field(v, f"$.{name}")
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*(-?[0-9][-+.0-9eE]*)'), F.lit(1))
+    same = F.filter(numbers, lambda n: n.try_cast("double") == value.try_cast("double"))
+    is_number = F.rlike(raw_json(v, f"$.{name}"), F.lit("^[-0-9]"))
+    return F.when(is_number, F.coalesce(F.try_element_at(same, F.lit(-1)), value)).otherwise(value)
+
+
 def trimmed_field(v: Column, path: str) -> Column:
     """A string field with surrounding white space removed."""
     return strip_ws(text_field(v, path))

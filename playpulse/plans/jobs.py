@@ -1,62 +1,37 @@
-"""Whole jobs: silver backfill, gold publishing and the dashboard refresh.
+"""Whole jobs: silver backfill, gold publishing, the dashboard refresh and the quarantine.
 
-Jobs write their tables as new versions (see ``sources.snapshots``) so that a
-rerun or a lost executor never leaves a half-written table current. Writing
-the silver tables also cuts the lineage: gold reads them back from storage.
+Jobs write catalog tables (see ``sources.dated_tables``); what follows reads them back, so a
+lost executor never repeats earlier steps.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playpulse.operators.upsert import upsert
-from playpulse.plans import attribution, kpi, reports, retention, silver, star
+from playpulse.plans import kpi, operations, reports, silver, star
 from playpulse.plans.messages import rejected_messages
 from playpulse.session import prepare_session
-from playpulse.sources import snapshots
-from playpulse.sources.topics import BY_POLICY, ENGAGEMENT, TOPICS
-
-
-def backfill_silver(spark: SparkSession, bronze: DataFrame, silver_root: str) -> DataFrame:
-    """Build all seven silver tables from every bronze row (no lateness gate)
-    and upsert them into the tables under ``silver_root``.
-
-    Tables are merged in topic order with engagements last; engagements are
-    attributed inline from the six tables just written, overwriting older
-    labels. Each table is written partitioned by ``occurred_date``. Rerunning
-    on the same input leaves the contents unchanged. Returns the engagement
-    rows read back from storage.
-    """
-    prepare_session(spark)
-    for t in TOPICS:
-        batch = silver.silver_events(bronze, t.topic)
-        if t.topic == ENGAGEMENT:
-            s = {x.topic: snapshots.read_latest(spark, silver_root, x.silver,
-                                                silver.silver_schema(spark, x.topic))
-                 for x in TOPICS}
-            batch = attribution.label_engagements(
-                batch, s["behav.search"], s["behav.notification"], s["behav.tile_impression"]
-            ).select(*silver.silver_columns(ENGAGEMENT))
-        stored = snapshots.read_latest(spark, silver_root, t.silver, batch.schema)
-        merged = batch if stored is None else upsert(stored.select(*batch.columns), batch, ["event_id"])
-        version = snapshots.next_version(spark, silver_root, t.silver)
-        snapshots.write_version(merged, silver_root, t.silver, version, ("occurred_date",))
-    out = snapshots.read_latest(spark, silver_root, "silver_engagements",
-                                silver.silver_schema(spark, ENGAGEMENT))
-    return out.select("event_id", "occurred_at", "user_id", "session_id", "content_id",
-                      "action", "funnel_stage", "playhead_sec", "play_source")
-
-
-def read_silver(spark: SparkSession, silver_root: str) -> dict[str, DataFrame]:
-    """The current silver tables by name, in their documented column order."""
-    out = {}
-    for t in TOPICS:
-        df = snapshots.read_latest(spark, silver_root, t.silver, silver.silver_schema(spark, t.topic))
-        if df is None:
-            raise FileNotFoundError(f"no {t.silver} under {silver_root}")
-        out[t.silver] = df.select(*silver.silver_columns(t.topic))
-    return out
+from playpulse.sources.dated_tables import DatedTables, staged
+from playpulse.sources.topics import TOPICS
+
+
+def backfill_silver(tables: DatedTables, bronze: DataFrame) -> DataFrame:
+    """Upserts every bronze row, however late, into the seven silver tables. Engagements come
+    last and are labelled anew. Repeating it on the same rows changes nothing. Returns the
+    stored engagements."""
+    prepare_session(tables.spark)
+    operations.backfill(tables, bronze)
+    return tables.read("silver_engagements").select(
+        "event_id", "occurred_at", "user_id", "session_id", "content_id", "action", "funnel_stage",
+        "playhead_sec", "play_source")
+
+
+def read_silver(tables: DatedTables) -> dict[str, DataFrame]:
+    """The stored silver tables by name, in their documented column order."""
+    return {t.silver: tables.read(t.silver).select(*silver.silver_columns(t.topic)) for t in TOPICS}
 
 
 STAR_TABLES = (
@@ -114,28 +89,23 @@ def build_kpis(s: dict[str, DataFrame]) -> dict[str, DataFrame]:
     }
 
 
-def publish_gold(spark: SparkSession, silver_tables: dict[str, DataFrame], gold_root: str) -> DataFrame:
-    """Rebuild the eleven star tables from silver (each a new version that
-    replaces the old one entirely), then register the six wide views and ten
-    KPIs as temporary views over the stored star tables and silver. Returns
-    one row per star table with its row count."""
-    prepare_session(spark)
+def row_counts(tables: dict[str, DataFrame], name_column: str) -> DataFrame:
+    """One row per table with its ``row_count``."""
+    return reduce(DataFrame.unionByName, (
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias(name_column), "row_count")
+        for n, df in tables.items()))
+
+
+def publish_gold(tables: DatedTables, silver_tables: dict[str, DataFrame]) -> DataFrame:
+    """Rebuilds the eleven star tables from silver, then registers them, the six wide views
+    and the ten KPIs as temporary views. Returns one row per star table with its row count."""
+    prepare_session(tables.spark)
     built = build_star(silver_tables)
-    stored = {}
-    for name in STAR_TABLES:
-        version = snapshots.next_version(spark, gold_root, name)
-        snapshots.write_version(built[name], gold_root, name, version)
-        stored[name] = snapshots.read_latest(spark, gold_root, name)
-    for name, df in {**build_wide(stored), **build_kpis(silver_tables)}.items():
+    operations.at_once([lambda n=n: tables.replace_all(n, built[n]) for n in STAR_TABLES])
+    stored = {n: tables.read(n).select(*built[n].columns) for n in STAR_TABLES}
+    for name, df in {**stored, **build_wide(stored), **build_kpis(silver_tables)}.items():
         df.createOrReplaceTempView(name)
-    for name in STAR_TABLES:
-        stored[name].createOrReplaceTempView(name)
-    counts = [stored[n].agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(n).alias("table_name"), "row_count") for n in STAR_TABLES]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return row_counts(stored, "table_name")
 
 
 def dashboard_frames(gold: dict[str, DataFrame], kpis: dict[str, DataFrame],
@@ -167,70 +137,24 @@ def dashboard_frames(gold: dict[str, DataFrame], kpis: dict[str, DataFrame],
     }
 
 
-def dashboard_refresh(spark: SparkSession, silver_tables: dict[str, DataFrame],
-                      out_root: str, period: reports.Period | None = None,
-                      countries=()) -> DataFrame:
-    """Recompute every dashboard frame and store each as a new version under
-    ``out_root``; returns (frame, row_count) per frame. Silver is read once
-    per frame from storage, so frames are independent jobs."""
-    prepare_session(spark)
+def dashboard_refresh(tables: DatedTables, silver_tables: dict[str, DataFrame],
+                      period: reports.Period | None = None, countries=()) -> DataFrame:
+    """Recomputes every dashboard frame and stores it; returns (frame, row_count). KPIs that
+    several frames read are computed once."""
+    prepare_session(tables.spark)
     gold = build_star(silver_tables)
     kpis = build_kpis(silver_tables)
+    shared = ("discovery_funnel", "slot_quality", "friction_adjusted_cvr")
+    kpis |= zip(shared, operations.at_once([lambda n=n: staged(kpis[n]) for n in shared]))
     period = period or reports.default_period(gold["dim_time"])
     frames = dashboard_frames(gold, kpis, period, countries)
-    rows = []
-    for name, df in frames.items():
-        version = snapshots.next_version(spark, out_root, name)
-        snapshots.write_version(df, out_root, name, version)
-        stored = snapshots.read_latest(spark, out_root, name)
-        rows.append(stored.agg(F.count(F.lit(1)).alias("row_count"))
-                    .select(F.lit(name).alias("frame"), "row_count"))
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    operations.at_once([lambda n=n: tables.replace_all(n, frames[n]) for n in frames])
+    return row_counts({n: tables.read(n) for n in frames}, "frame")
 
 
-def quarantine(spark: SparkSession, bronze: DataFrame, root: str) -> DataFrame:
-    """Write the refused bronze rows, with their reason, as the next version
-    of the ``rejected_messages`` table under ``root``; returns it."""
-    version = snapshots.next_version(spark, root, "rejected_messages")
+def quarantine(tables: DatedTables, bronze: DataFrame) -> DataFrame:
+    """Stores the refused rows of ``bronze`` with their reason, by landing day, in place of
+    what the table holds for these days; returns them."""
     rejected = rejected_messages(bronze)
-    snapshots.write_version(rejected, root, "rejected_messages", version)
-    return snapshots.read_version(spark, root, "rejected_messages", version, rejected.schema)
-
-
-def purge_expired(spark: SparkSession, silver_root: str, policy: DataFrame, as_of,
-                  run_at, policy_root: str) -> DataFrame:
-    """Daily retention: for enabled policies, write each silver table's next
-    version without rows older than its cutoff (NULL dates stay), then the
-    next policy version with ``last_cleanup_ts = run_at`` for enabled tables.
-    Returns the purge report."""
-    prepare_session(spark)
-    stored = read_silver(spark, silver_root)
-    report = retention.apply_retention(spark, policy, stored, as_of)
-    for row in policy.collect():
-        topic = BY_POLICY.get(row["table_name"])
-        if topic is None or not row["enabled"]:
-            continue
-        kept = retention.purge(stored[topic.silver], as_of, int(row["retention_days"]))
-        version = snapshots.next_version(spark, silver_root, topic.silver)
-        snapshots.write_version(kept, silver_root, topic.silver, version, ("occurred_date",))
-    version = snapshots.next_version(spark, policy_root, "retention_config")
-    snapshots.write_version(retention.stamp_policy(policy, run_at), policy_root, "retention_config", version)
-    return report
-
-
-def reattribute_stored(spark: SparkSession, silver_root: str) -> DataFrame:
-    """The six-hourly repair: relabel stored engagements whose label is NULL
-    or 'unknown' from the current silver tables, keep real labels, and write
-    the result as the next version of ``silver_engagements``. Returns the
-    (event_id, play_source, changed) rows."""
-    prepare_session(spark)
-    s = read_silver(spark, silver_root)
-    out = attribution.reattribute(s["silver_engagements"], s["silver_searches"],
-                                  s["silver_notifications"], s["silver_tiles"])
-    version = snapshots.next_version(spark, silver_root, "silver_engagements")
-    snapshots.write_version(out.select(*silver.silver_columns(ENGAGEMENT)), silver_root,
-                            "silver_engagements", version, ("occurred_date",))
-    return out.select("event_id", "play_source", "changed")
+    tables.replace("rejected_messages", rejected.withColumn(tables.by, F.to_date("ingested_at")))
+    return tables.read("rejected_messages").select(*rejected.columns)

@@ -22,7 +22,7 @@ from playpulse.plans import jobs, operations, refresh, reports, retention, silve
 from playpulse.session import prepare_session, scratch_root
 from playpulse.sources import landing
 from playpulse.sources.dated_tables import DatedTables
-from playpulse.sources.bronze import BRONZE_SCHEMA, read_all_bronze, read_bronze, read_topic
+from playpulse.sources.bronze import read_all_bronze, read_bronze, read_topic, stream_bronze
 from playpulse.streaming import landing as streaming_landing
 from playpulse.sources.topics import (
     BROWSE, COMMERCE, ENGAGEMENT, NOTIFICATION, SEARCH, SESSION, TILE, TOPICS,
@@ -40,7 +40,7 @@ class Layers:
     """
 
     # Written tables of this process, by scratch folder, bronze folder, table
-    # and the size and modification time of the bronze files it was built
+    # and the size, modification time and files of the bronze tables it was built
     # from, so an unchanged input is refined once and a changed one again.
     _written: dict[tuple, str] = {}
 
@@ -59,7 +59,8 @@ class Layers:
         for t in TOPICS:
             p = jvm.org.apache.hadoop.fs.Path(f"{self.root}/{t.raw_table}.parquet")
             st = p.getFileSystem(conf).getFileStatus(p)
-            stamp.append((t.raw_table, st.getLen(), st.getModificationTime()))
+            files = tuple(sorted(self.bronze(t.topic).inputFiles()))
+            stamp.append((t.raw_table, st.getLen(), st.getModificationTime(), hash(files)))
         return tuple(stamp)
 
     def stored(self, df: DataFrame, name: str) -> DataFrame:
@@ -229,8 +230,9 @@ def valid_json_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
+    """The quarantine table of all refused rows, stored by landing day."""
     prepare_session(spark)
-    return messages.rejected_messages(read_all_bronze(spark, root))
+    return jobs.quarantine(new_tables(spark, "quarantine", "landed_on"), read_all_bronze(spark, root))
 
 
 def bronze_row_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -334,14 +336,17 @@ def retention_status(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Purges stored silver tables and stamps their policy; returns what was deleted."""
     layers = Layers(spark, root)
-    tables = {
+    tables = new_tables(spark, "silver")
+    frames = {
         "silver_sessions": layers.sessions, "silver_engagements": layers.unlabelled_engagements,
         "silver_searches": layers.searches, "silver_browses": layers.browses,
         "silver_tiles": layers.tiles, "silver_commerce": layers.commerce,
         "silver_notifications": layers.notifications,
     }
-    return retention.apply_retention(spark, layers.policy(), tables, AS_OF)
+    operations.at_once([lambda n=n: tables.replace(n, frames[n]) for n in frames])
+    return operations.purge_reported(tables, layers.policy(), AS_OF, dt.datetime.now(dt.timezone.utc))
 
 
 # --- gold ----------------------------------------------------------------------
@@ -569,9 +574,13 @@ def write_event_files(spark: SparkSession, root: str) -> DataFrame:
     return landing.write_event_files(read_all_bronze(spark, root), out)
 
 
+def new_tables(spark: SparkSession, job: str, by: str | None = "occurred_date") -> DatedTables:
+    """A database of its own for one run of a job."""
+    return DatedTables(spark, f"{job}_{uuid.uuid4().hex}", _run_folder(spark, job), by)
+
+
 def backfill_silver(spark: SparkSession, root: str) -> DataFrame:
-    prepare_session(spark)
-    return jobs.backfill_silver(spark, read_all_bronze(spark, root), _run_folder(spark, "silver"))
+    return jobs.backfill_silver(new_tables(spark, "silver"), read_all_bronze(spark, root))
 
 
 def publish_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -582,28 +591,21 @@ def publish_gold(spark: SparkSession, root: str) -> DataFrame:
         "silver_commerce": layers.commerce, "silver_notifications": layers.notifications,
         "silver_engagements": layers.engagements,
     }
-    return jobs.publish_gold(spark, silver_tables, _run_folder(spark, "gold"))
+    return jobs.publish_gold(new_tables(spark, "gold", None), silver_tables)
 
 
 def dashboard_refresh(spark: SparkSession, root: str) -> DataFrame:
-    prepare_session(spark)
-    silver_root = _run_folder(spark, "silver")
-    jobs.backfill_silver(spark, read_all_bronze(spark, root), silver_root)
-    return jobs.dashboard_refresh(spark, jobs.read_silver(spark, silver_root),
-                                  _run_folder(spark, "dashboard"))
+    silver_tables = new_tables(spark, "silver")
+    jobs.backfill_silver(silver_tables, read_all_bronze(spark, root))
+    return jobs.dashboard_refresh(new_tables(spark, "dashboard", None), jobs.read_silver(silver_tables))
 
 
 def land_bronze_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The bronze tables read back as a stream of messages (one file per
-    trigger) and landed by the streaming loader."""
+    """The bronze tables read back as a stream of messages and landed by the streaming loader."""
     prepare_session(spark)
     run = _run_folder(spark, "bronze")
-    messages = (spark.readStream.schema(BRONZE_SCHEMA).option("pathGlobFilter", "*_raw.parquet")
-                .option("maxFilesPerTrigger", 1).parquet(root)
-                .select("data", "src_topic", "src_partition", "src_offset"))
-    q = streaming_landing.land_bronze(messages, f"{run}/tables", f"{run}/checkpoint",
-                                      processing_time=None)
-    q.awaitTermination()
+    messages = stream_bronze(spark, root).select("data", "src_topic", "src_partition", "src_offset")
+    streaming_landing.land_bronze(messages, f"{run}/tables", f"{run}/checkpoint", processing_time=None).awaitTermination()
     return streaming_landing.read_landed(spark, f"{run}/tables")
 
 
@@ -616,9 +618,8 @@ def silver_daily_operations(spark: SparkSession, root: str) -> DataFrame:
     purge, in a database of their own."""
     prepare_session(spark)
     policy = spark.read.parquet(f"{root}/retention_config.parquet")
-    location = _run_folder(spark, "daily")
     tables = operations.run_days(spark, read_all_bronze(spark, root), policy, DAILY_FROM,
-                                 f"daily_{uuid.uuid4().hex}", location)
+                                 f"daily_{uuid.uuid4().hex}", _run_folder(spark, "daily"))
     return operations.refined_rows(tables)
 
 
@@ -636,7 +637,7 @@ def refresh_gold(spark: SparkSession, root: str) -> DataFrame:
     those were rewritten."""
     prepare_session(spark)
     bronze = read_all_bronze(spark, root)
-    tables = DatedTables(spark, f"gold_{uuid.uuid4().hex}", _run_folder(spark, "gold"), refresh.DAY)
+    tables = new_tables(spark, "gold", refresh.DAY)
     refresh.refresh_gold(tables, _silver_of(bronze.where(f"ingested_at < timestamp'{DAILY_FROM}'")))
     return refresh.refresh_gold(tables, _silver_of(bronze))
 

@@ -33,6 +33,13 @@ def read_all_bronze(spark: SparkSession, root: str, topics=None) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def stream_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """The bronze tables as one stream, whether each is a file or a folder of files."""
+    streams = [spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true")
+               .parquet(f"{root}/{t.raw_table}.parquet") for t in TOPICS]
+    return reduce(lambda a, b: a.unionByName(b), streams)
+
+
 def table_name_of(topic: Column) -> Column:
     """Bronze table name for a topic column; NULL for unknown topics."""
     mapping = F.create_map(*[x for t in TOPICS for x in (F.lit(t.topic), F.lit(t.bronze))])

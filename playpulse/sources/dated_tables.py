@@ -20,11 +20,12 @@ from playpulse.session import scratch_root
 OVERWRITE_MODE = "spark.sql.sources.partitionOverwriteMode"
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """``rows`` written to the scratch folder and read back."""
+def staged(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """``rows`` written to the scratch folder and read back, by ``spark`` if given: a stream
+    hands its batches over in a session of its own."""
     path = f"{scratch_root(rows.sparkSession)}/staged-{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return (spark or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
 def on_days(column: str, days: Iterable[dt.date | None]) -> Column:
@@ -35,9 +36,10 @@ def on_days(column: str, days: Iterable[dt.date | None]) -> Column:
 
 
 class DatedTables:
-    """The tables of one database, each partitioned by the date column ``by``."""
+    """The tables of one database. Those with a column ``by``, a date, are partitioned by it;
+    others are replaced as a whole, and so are all if ``by`` is None."""
 
-    def __init__(self, spark: SparkSession, database: str, location: str, by: str):
+    def __init__(self, spark: SparkSession, database: str, location: str, by: str | None = "occurred_date"):
         self.spark, self.database, self.by = spark, database, by
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
         spark.conf.set(OVERWRITE_MODE, "dynamic")
@@ -72,9 +74,14 @@ class DatedTables:
         """Puts ``rows`` in place of what the table holds for their days, or in place of all
         if it has no days. ``days`` names further ones to clear."""
         self.create(name, rows)
-        rows = staged(rows)
+        rows = staged(rows, self.spark)
         if self.by in rows.columns:
             cleared = set(days) - {r[0] for r in rows.select(self.by).distinct().collect()} if days else ()
             rows = rows.hint("rebalance", self.by)
             self.drop_days(name, cleared)
         rows.select(*self.read(name).columns).write.mode("overwrite").insertInto(self.path(name))
+
+    def replace_all(self, name: str, rows: DataFrame) -> None:
+        """Puts ``rows`` in place of everything that the table holds."""
+        self.create(name, rows)
+        self.replace(name, rows, self.days(name) if self.by in rows.columns else ())

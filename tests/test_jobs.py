@@ -5,13 +5,16 @@ import datetime as dt
 import json
 import uuid
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from conftest import data_dir
-from playpulse.plans import jobs, reports, retention, silver
+from playpulse.plans import jobs, operations, reports, retention, silver
 from playpulse.session import scratch_root
-from playpulse.sources import snapshots
 from playpulse.sources.bronze import BRONZE_SCHEMA, read_all_bronze
+from playpulse.sources.dated_tables import DatedTables
+from playpulse.sources.landing import numbered_messages, read_landing_lines, write_event_files
 from playpulse.streaming import landing as stream_landing
 from playpulse.streaming import refine
 
@@ -22,6 +25,15 @@ def run_dir(spark, name):
     return f"{scratch_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def new_tables(spark, by="occurred_date"):
+    name = f"jobs_{uuid.uuid4().hex}"
+    return DatedTables(spark, name, run_dir(spark, name), by)
+
+
+def labels(tables):
+    return {r.event_id: r.play_source for r in tables.read("silver_engagements").collect()}
+
+
 def event(eid, occurred, topic="engagement", **payload):
     # Made-up engagement message for the tests.
     body = {"event_id": eid, "event_type": topic, "occurred_at": occurred, "user_id": "u_1",
@@ -31,15 +43,12 @@ def event(eid, occurred, topic="engagement", **payload):
 
 
 def test_backfill_is_idempotent(spark):
-    root = run_dir(spark, "silver")
+    tables = new_tables(spark)
     bronze = read_all_bronze(spark, data_dir("odd"))
-    first = sorted(jobs.backfill_silver(spark, bronze, root).collect())
-    second = sorted(jobs.backfill_silver(spark, bronze, root).collect())
-    assert first == second
-    assert snapshots.versions(spark, root, "silver_tiles") == [0, 1]
-    stored = jobs.read_silver(spark, root)
-    assert stored["silver_tiles"].count() == silver.silver_events(
-        read_all_bronze(spark, data_dir("odd")), "behav.tile_impression").count()
+    first = sorted(jobs.backfill_silver(tables, bronze).collect())
+    assert first == sorted(jobs.backfill_silver(tables, bronze).collect())
+    stored = jobs.read_silver(tables)
+    assert stored["silver_tiles"].count() == silver.silver_events(bronze, "behav.tile_impression").count()
 
 
 def test_land_bronze_restart_lands_nothing_twice(spark, tmp_path):
@@ -57,8 +66,10 @@ def test_land_bronze_restart_lands_nothing_twice(spark, tmp_path):
         q = stream_landing.land_bronze(stream.select("data", "src_topic", "src_partition", "src_offset"),
                                        out, ckpt, processing_time=None)
         q.awaitTermination()
+        return stream_landing.landing_rates(q)
 
-    run()
+    (_, landed, rate), = run()
+    assert landed == 5 and rate > 0
     assert stream_landing.read_landed(spark, out).count() == 5
     run()
     assert stream_landing.read_landed(spark, out).count() == 5
@@ -78,24 +89,24 @@ def test_merge_stream_gate_latest_and_labels_kept(spark):
     ]
     batch2 = [(event(" a ", "2024-03-01T10:45:00Z"), t0 + dt.timedelta(hours=1), "behav.engagement", 0, 9)]
     spark.createDataFrame(batch1, BRONZE_SCHEMA).write.parquet(f"{src}/b=1")
-    out, ckpt = run_dir(spark, "silver"), run_dir(spark, "ckpt")
+    tables, ckpt = new_tables(spark), run_dir(spark, "ckpt")
 
     def run():
         stream = (spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true")
                   .option("maxFilesPerTrigger", 1).parquet(src))
-        refine.merge_silver_stream(stream, out, ckpt, processing_time=None).awaitTermination()
+        refine.merge_silver_stream(stream, tables, ckpt, processing_time=None).awaitTermination()
 
     run()
-    state = {r.event_id: r for r in refine.silver_state(spark, out).collect()}
+    state = {r.event_id: r for r in operations.events(tables).collect()}
     assert set(state) == {"a", "edge"}
-    labels1 = {r.event_id: r.play_source for r in snapshots.read_latest(spark, out, "silver_engagements").collect()}
+    labels1 = labels(tables)
     spark.createDataFrame(batch2, BRONZE_SCHEMA).write.parquet(f"{src}/b=2")
     run()
     run()
-    state = {r.event_id: r for r in refine.silver_state(spark, out).collect()}
+    state = {r.event_id: r for r in operations.events(tables).collect()}
     assert set(state) == {"a", "edge"}
     assert state["a"].occurred_at == dt.datetime(2024, 3, 1, 10, 45)
-    labels2 = {r.event_id: r.play_source for r in snapshots.read_latest(spark, out, "silver_engagements").collect()}
+    labels2 = labels(tables)
     assert labels2 == labels1
 
 
@@ -130,22 +141,18 @@ def test_report_periods(spark):
 
 
 def test_stored_repair_and_purge(spark):
-    root, policy_root = run_dir(spark, "silver"), run_dir(spark, "policy")
-    jobs.backfill_silver(spark, read_all_bronze(spark, data_dir("odd")), root)
-    before = {r.event_id: r.play_source for r in jobs.read_silver(spark, root)["silver_engagements"].collect()}
-    changed = jobs.reattribute_stored(spark, root).where("changed").count()
-    assert changed == 0
-    after = {r.event_id: r.play_source for r in jobs.read_silver(spark, root)["silver_engagements"].collect()}
-    assert after == before
+    tables = new_tables(spark)
+    jobs.backfill_silver(tables, read_all_bronze(spark, data_dir("odd")))
+    before = labels(tables)
+    assert operations.relabel(tables).where("changed").isEmpty()
+    assert labels(tables) == before
     policy = spark.read.parquet(f"{data_dir('odd')}/retention_config.parquet")
-    as_of = dt.date(2024, 4, 1)
-    report = {r.table_name: r for r in jobs.purge_expired(
-        spark, root, policy, as_of, dt.datetime(2024, 4, 1, 2, tzinfo=UTC), policy_root).collect()}
-    tiles = jobs.read_silver(spark, root)["silver_tiles"]
+    report = {r.table_name: r for r in operations.purge_reported(
+        tables, policy, dt.date(2024, 4, 1), dt.datetime(2024, 4, 1, 2, tzinfo=UTC)).collect()}
+    tiles = tables.read("silver_tiles")
     assert tiles.count() == report["TILE_IMPRESSION"].rows_kept
-    assert tiles.where(F.col("occurred_date") < F.lit(report["TILE_IMPRESSION"].cutoff_date)).count() == 0
-    stamped = snapshots.read_latest(spark, policy_root, "retention_config")
-    assert stamped.where("enabled and last_cleanup_ts is null").count() == 0
+    assert tiles.where(F.col("occurred_date") < F.lit(report["TILE_IMPRESSION"].cutoff_date)).isEmpty()
+    assert tables.read(operations.POLICY).where("enabled and last_cleanup_ts is null").isEmpty()
 
 
 def test_preset_and_filter_period(spark):
@@ -159,26 +166,91 @@ def test_preset_and_filter_period(spark):
     assert reports.filter_period(days, "t", p, prior=True).count() == 14
 
 
-def test_change_feed_delivers_each_landed_row_once(spark):
-    src, out, ckpt = run_dir(spark, "messages"), run_dir(spark, "bronze"), run_dir(spark, "ckpt")
-    rows = [(json.dumps({"event_id": f"e{i}"}), dt.datetime(2024, 1, 1, tzinfo=UTC), "behav.browse", 0, i)
-            for i in range(4)]
-    spark.createDataFrame(rows, BRONZE_SCHEMA).write.parquet(f"{src}/p=1")
-    stream = spark.readStream.schema(BRONZE_SCHEMA).option("recursiveFileLookup", "true").parquet(src)
-    stream_landing.land_bronze(stream.select("data", "src_topic", "src_partition", "src_offset"),
-                               out, ckpt, processing_time=None).awaitTermination()
-    feed_ckpt, seen = run_dir(spark, "feed"), []
-
-    def drain():
-        q = (stream_landing.read_changes(spark, out).writeStream
-             .option("checkpointLocation", feed_ckpt)
-             .foreachBatch(lambda df, _bid: seen.extend(r.src_offset for r in df.collect()))
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
+def test_change_feeds_keep_their_places(spark):
+    # Made-up rows: two are there when the feeds start, one lands at each later step.
+    src, seen = run_dir(spark, "messages"), {"all": [], "new": []}
+    feeds = {f: run_dir(spark, "feed") for f in seen}
+
+    def land(*offsets):
+        rows = [("{}", dt.datetime(2024, 1, 1, tzinfo=UTC), "behav.browse", 0, i) for i in offsets]
+        spark.createDataFrame(rows, BRONZE_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+
+    def read(feed, fails=False):
+        def deliver(rows, _number):
+            assert not fails, "made-up failure"
+            seen[feed].extend(r.src_offset for r in rows.collect())
+
+        stream_landing.read_changes(spark.readStream.schema(BRONZE_SCHEMA).parquet(src), feeds[feed], deliver)
+
+    land(0, 1)
+    stream_landing.start_after(spark.readStream.schema(BRONZE_SCHEMA).parquet(src), feeds["new"])
+    read("all")
+    land(2)
+    with pytest.raises(StreamingQueryException):
+        read("all", fails=True)
+    read("all")
+    land(3)
+    read("new")
+    read("new")
+    read("all")
+    assert sorted(seen["all"]) == [0, 1, 2, 3] and sorted(seen["new"]) == [2, 3]
+
+
+def test_landing_files_and_keys(spark):
+    # Made-up messages: keys that are numbers keep their spelling.
+    keys = {'1e3': "1e3", '1.50': "1.50", '"a b"': "a b", '7': "7", "null": None, "true": "true"}
+    texts = [f'{{"session_id": {k}, "in": {{"session_id": 8}}}}' for k in keys] + ['["session_id"]']
+    at, out = dt.datetime(2024, 1, 1, tzinfo=UTC), run_dir(spark, "files")
+    rows = spark.createDataFrame([(t, at, "behav.search", 0, i) for i, t in enumerate(texts)], BRONZE_SCHEMA)
+    assert write_event_files(rows, out).collect() == [("2024-01-01", "00", "bronze_search_event", len(texts))]
+    lines = read_landing_lines(spark, out)
+    assert lines.where("file_path not like '%bronze_search_event.ndjson/%'").isEmpty()
+    sent = numbered_messages(lines).orderBy("seq").collect()
+    assert [r.value for r in sent] == texts
+    assert [r.key for r in sent] == [*keys.values(), None]
+
+
+def test_quarantine_replaces_its_days(spark):
+    tables, bronze = new_tables(spark, "landed_on"), read_all_bronze(spark, data_dir("odd"))
+    first = jobs.quarantine(tables, bronze).count()
+    assert first == jobs.quarantine(tables, bronze).count() > 0
+
+
+def test_live_counts_follow_corrections(spark, monkeypatch):
+    # Made-up engagements: an event moves to another day, and the job stops once in between.
+    tables, at = new_tables(spark), dt.datetime(2024, 1, 3, tzinfo=UTC)
+
+    def count(offset, eid, occurred, **payload):
+        row = (event(eid, occurred, **payload), at + dt.timedelta(minutes=offset), "behav.engagement", 0, offset)
+        refine.count_batch(tables, spark.createDataFrame([row], BRONZE_SCHEMA))
+
+    def counts():
+        return {(str(r.occurred_date), r.occurred_hour): (r.event_count, r.unique_users) for r in refine.live_counts(tables).collect()}
+
+    count(0, "a", "2024-01-01T10:00:00Z")
+    count(1, "b", "2024-01-01T10:30:00Z", user_id="u_2")
+    assert counts() == {("2024-01-01", 10): (2, 2)}
+    moved = (2, "b", "2024-01-02T11:00:00Z")
+    with monkeypatch.context() as m:
+        m.setattr(refine.quality, "hourly_engagement", lambda _: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            count(*moved)
+    count(*moved)
+    assert counts() == {("2024-01-01", 10): (1, 1), ("2024-01-02", 11): (1, 1)}
+    count(0, "b", "2024-01-01T10:30:00Z")  # an older row changes nothing
+    assert counts() == {("2024-01-01", 10): (1, 1), ("2024-01-02", 11): (1, 1)}
+
+
+def test_gold_and_dashboard(spark):
+    from playpulse import queries as Q
 
-    drain()
-    drain()
-    assert sorted(seen) == [0, 1, 2, 3]
+    folder = data_dir("odd")
+    counts = {r.table_name: r.row_count for r in Q.publish_gold(spark, folder).collect()}
+    assert len(counts) == 11 and counts["dim_user"] == Q.dim_user(spark, folder).count()
+    for name in ("wide_session", "slot_quality"):
+        assert spark.table(name).count() == getattr(Q, name)(spark, folder).count()
+    frames = {r.frame: r.row_count for r in Q.dashboard_refresh(spark, folder).collect()}
+    assert frames["slot_scorecard"] == Q.slot_scorecard(spark, folder).count()
 
 
 def test_quarantine_summary_counts_rejections(spark):
@@ -191,7 +263,7 @@ def test_quarantine_summary_counts_rejections(spark):
 
 def test_merge_keeps_every_batch_between_other_jobs(spark):
     # Made-up engagements, one in each batch.
-    root, policy_root = run_dir(spark, "silver"), run_dir(spark, "policy")
+    tables = new_tables(spark)
     at = dt.datetime(2024, 1, 1, 10, tzinfo=UTC)
     policy = spark.createDataFrame([("ENGAGEMENT_EVENT", 90, None, True)],
                                    "table_name string, retention_days bigint, last_cleanup_ts timestamp, enabled boolean")
@@ -201,16 +273,15 @@ def test_merge_keeps_every_batch_between_other_jobs(spark):
         rows = [(data, at, "behav.engagement", 0, i)]
         rows += [(event(f"{t}{i}", "2024-01-01T10:00:00Z", t, received_at="2024-01-01T10:00:00Z"), at, f"behav.{t}", 0, i)
                  for t in ("search", "notification", "tile_impression", "browse", "stream_session", "commerce")]
-        refine.merge_batch(spark, spark.createDataFrame(rows, BRONZE_SCHEMA), root)
+        refine.merge_batch(tables, spark.createDataFrame(rows, BRONZE_SCHEMA))
 
     batch(0)
-    jobs.reattribute_stored(spark, root)
+    operations.relabel(tables)
     batch(1)
     batch(1)  # a replay
-    jobs.purge_expired(spark, root, policy, at, at, policy_root)
+    operations.purge_reported(tables, policy, at.date(), at)
     batch(2)
-    stored = jobs.read_silver(spark, root)["silver_engagements"]
-    assert sorted(r.event_id for r in stored.collect()) == ["e0", "e1", "e2"]
+    assert sorted(labels(tables)) == ["e0", "e1", "e2"]
 
 
 def test_merge_keeps_the_latest_row_in_any_order_of_batches(spark):
@@ -218,10 +289,10 @@ def test_merge_keeps_the_latest_row_in_any_order_of_batches(spark):
     early, late = (dt.datetime(2024, 1, 1, h, tzinfo=UTC) for h in (10, 11))
     sent = [(early, 0), (late, 1), (late, 2)]
     for order in ((0, 1, 2), (2, 1, 0)):
-        root = run_dir(spark, "silver")
+        tables = new_tables(spark)
         for i in order:
             at, offset = sent[i]
             rows = [(event("e", "2024-01-01T10:00:00Z", user_id=f"u{i}"), at, "behav.engagement", 0, offset)]
-            refine.merge_batch(spark, spark.createDataFrame(rows, BRONZE_SCHEMA), root)
-        stored = refine.silver_state(spark, root)
+            refine.merge_batch(tables, spark.createDataFrame(rows, BRONZE_SCHEMA))
+        stored = operations.events(tables)
         assert [r.user_id for r in stored.collect()] == ["u2"]
