@@ -13,6 +13,7 @@ from playpulse.session import scratch_root
 #: ASCII white space: the bytes that end a word or pad a line.
 SPACE = "\x20\x09-\x0d"
 BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def small_batches(spark: SparkSession) -> None:
@@ -22,6 +23,12 @@ def small_batches(spark: SparkSession) -> None:
         spark.conf.set(BATCH_BYTES, str(4 << 20))
 
 
+def free_shuffles(spark: SparkSession) -> None:
+    """Lets a query's shuffle files go when it ends. An operator of many steps reads stored
+    tables from there on, and would otherwise fill the executors' disks."""
+    spark.conf.set(FREE_SHUFFLES, "true")
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Writes ``df`` under the shared scratch folder and reads it back.
 
@@ -30,6 +37,7 @@ def stored(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     small_batches(spark)
+    free_shuffles(spark)
     path = f"{scratch_root(spark)}/stored-{uuid.uuid4().hex}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
