@@ -4,6 +4,9 @@ import pytest
 
 from conftest import data_dir
 from playpulse import queries as Q
+from playpulse.plans import silver
+from playpulse.sources.bronze import read_topic
+from playpulse.sources.topics import BROWSE, TILE
 
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 NAMES = ["silver_envelope", "attribute_play_source", "exposure_sequence", "tile_browse_pairs",
@@ -17,3 +20,14 @@ def test_no_python_or_pairwise_operators(spark, name):
     df = getattr(Q, name)(spark, data_dir("sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert not [op for op in FORBIDDEN if op in plan]
+
+
+def silver_tables(spark):
+    return [silver.silver_events(read_topic(spark, data_dir("sf0.001"), t), t) for t in (TILE, BROWSE)]
+
+
+def test_events_are_typed_after_the_shuffle(spark):
+    """Landed rows go through the shuffle once, without columns that repeat their text."""
+    plan = silver_tables(spark)[0]._jdf.queryExecution().optimizedPlan().toString()
+    before = plan[plan.index("Window ["):]
+    assert "dwell_ms" in plan and "dwell_ms" not in before
