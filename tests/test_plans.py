@@ -31,3 +31,8 @@ def test_events_are_typed_after_the_shuffle(spark):
     plan = silver_tables(spark)[0]._jdf.queryExecution().optimizedPlan().toString()
     before = plan[plan.index("Window ["):]
     assert "dwell_ms" in plan and "dwell_ms" not in before
+
+
+def test_input_splits_are_not_sorted_to_find_the_latest_rows(spark):
+    plan = silver_tables(spark)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "WindowGroupLimit" not in plan
