@@ -4,7 +4,7 @@ import pytest
 
 from conftest import data_dir
 from playpulse import queries as Q
-from playpulse.plans import silver
+from playpulse.plans import kpi, silver
 from playpulse.sources.bronze import read_topic
 from playpulse.sources.topics import BROWSE, TILE
 
@@ -36,3 +36,8 @@ def test_events_are_typed_after_the_shuffle(spark):
 def test_input_splits_are_not_sorted_to_find_the_latest_rows(spark):
     plan = silver_tables(spark)[0]._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "WindowGroupLimit" not in plan
+
+
+def test_slot_quality_pairs_tiles_and_browses_once(spark):
+    plan = kpi.slot_quality(*silver_tables(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1
