@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from playpulse import queries as Q
 from playpulse.plans import audience, audit, operations, refresh
 from playpulse.session import scratch_root
+from playpulse.sources import dated_tables
 from playpulse.sources.bronze import BRONZE_SCHEMA
-from playpulse.sources.dated_tables import DatedTables
+from playpulse.sources.dated_tables import DatedTables, staged
 from playpulse.sources.topics import COMMERCE, ENGAGEMENT, SEARCH, TOPICS
 
 UTC = dt.timezone.utc
@@ -174,3 +175,15 @@ def test_queries_over_a_folder(spark):
     audited = Q.landing_audit(spark, root)
     assert audited.agg(F.sum("landed_rows")).first()[0] == Q.read_all_bronze(spark, root).count()
     assert audited.where("events != refined_events + late_events").isEmpty()
+
+
+def test_first_rows_of_a_table_are_written_once(spark, tmp_path, monkeypatch):
+    """Only a table that holds something needs its new rows stored elsewhere first."""
+    stored = []
+    monkeypatch.setattr(dated_tables, "staged", lambda rows, *session: stored.append(rows) or staged(rows, *session))
+    tables = dated_tables.DatedTables(spark, f"once_{uuid.uuid4().hex}", str(tmp_path / "once"))
+    rows = spark.sql("SELECT id, DATE'2024-01-01' + CAST(id AS INT) AS occurred_date FROM range(3)")
+    tables.replace("numbers", rows)
+    assert not stored and tables.read("numbers").count() == 3
+    tables.replace("numbers", rows.where("id = 1").withColumn("id", rows["id"] + 10))
+    assert len(stored) == 1 and sorted(r.id for r in tables.read("numbers").collect()) == [0, 2, 11]
