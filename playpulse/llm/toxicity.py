@@ -37,6 +37,8 @@ RUN, WITNESS_SHARE, DEVIATIONS = 5, 0.5, 4.0
 HARD_ROUNDS = 4
 RIDGE = 1e-6
 BLOCK_CHARS = 1 << 20
+#: Words that fitting compares with the landmarks at a time.
+BLOCK_WORDS = 256
 
 #: Distances from the first letter to the second, third and fourth, with their weight.
 STEPS = [(a, b, c, DECAY ** (c - 3)) for c in range(3, 4 + MAX_SKIPPED) for b in range(2, c) for a in range(1, b)]
@@ -104,6 +106,13 @@ def word_features(word: str) -> dict[int, float]:
     return {t: v / size for t, v in out.items()}
 
 
+def feature_rows(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features of all ``words`` as three columns: the word's place, subsequence, weight."""
+    found = [word_features(w) for w in words]
+    return (np.repeat(np.arange(len(found)), [len(f) for f in found]),
+            np.array([t for f in found for t in f], np.int64), np.array([v for f in found for v in f.values()], float))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     weights: np.ndarray  # one for each hashed subsequence
@@ -141,39 +150,47 @@ class ToxicityModel:
 def fit_machine(toxic: dict[str, int], clean: dict[str, int], landmarks: int = LANDMARKS) -> ToxicityModel:
     """Linear support vector machine on Nystroem features of labelled words, each
     weighted by the number of texts that use it."""
-    words = [word_features(w) for w in [*toxic, *clean]]
+    words = [*toxic, *clean]
     y = np.repeat([1.0, -1.0], [len(toxic), len(clean)])
     marks = [*words[:min(len(toxic), landmarks)], *words[len(toxic):len(toxic) + landmarks]]
-
-    used = np.unique([t for mark in marks for t in mark])
-    place = np.full(1 << HASH_BITS, len(used))
-    place[used] = np.arange(len(used))
-    columns = np.zeros((len(used) + 1, len(marks)))  # the last row is for subsequences of no landmark
-    for j, mark in enumerate(marks):
-        columns[place[list(mark)], j] = list(mark.values())
-
-    def to_landmarks(some: list[dict[int, float]]) -> np.ndarray:
-        return np.array([np.array(list(w.values())) @ columns[place[list(w)]] for w in some])
+    mark, part, size = feature_rows(marks)
+    by_part = np.argsort(part, kind="stable")
+    mark, part, size = mark[by_part], part[by_part], size[by_part]
+
+    def to_landmarks(some: list[str]) -> np.ndarray:
+        row, t, value = feature_rows(some)
+        first = np.searchsorted(part, t)
+        n = np.searchsorted(part, t, "right") - first
+        at = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())  # entries of all landmarks with that part
+        cell = np.repeat(row, n) * len(marks) + mark[at]
+        return np.bincount(cell, np.repeat(value, n) * size[at], len(some) * len(marks)).reshape(len(some), -1)
 
     among = to_landmarks(marks)
-    size, axes = np.linalg.eigh((among + among.T) / 2)
-    kept = size > 1e-6
-    whiten = axes[:, kept] / np.sqrt(size[kept])
-    z = np.column_stack([to_landmarks(words) @ whiten, np.ones(len(words))])
+    spread, axes = np.linalg.eigh((among + among.T) / 2)
+    kept = spread > 1e-6
+    whiten = axes[:, kept] / np.sqrt(spread[kept])
+    # The largest table here: everything else is made for a block of words at a time.
+    z = np.ones((len(words), whiten.shape[1] + 1))
+    blocks = [slice(i, i + BLOCK_WORDS) for i in range(0, len(words), BLOCK_WORDS)]
+    for block in blocks:
+        z[block, :-1] = to_landmarks(words[block]) @ whiten
 
     each = np.concatenate([np.sqrt(list(side.values())) for side in (toxic, clean)])
     each /= np.where(y > 0, each[y > 0].sum(), each[y < 0].sum())  # both labels weigh alike
     w = np.zeros(z.shape[1])
     for _ in range(20):  # Newton steps on the squared hinge loss
         active = y * (z @ w) < 1
-        za, ea = z[active], each[active]
-        new = np.linalg.solve((za * ea[:, None]).T @ za + RIDGE * np.eye(len(w)), za.T @ (ea * y[active]))
+        left, right = RIDGE * np.eye(len(w)), np.zeros(len(w))
+        for block in blocks:
+            za, ea = z[block][active[block]], each[block][active[block]]
+            left += (za * ea[:, None]).T @ za
+            right += za.T @ (ea * y[block][active[block]])
+        new = np.linalg.solve(left, right)
         if np.allclose(new, w):
             break
         w = new
-    weights = np.zeros(1 << HASH_BITS, np.float32)
-    weights[used] = columns[:-1] @ (whiten @ w[:-1])
-    return ToxicityModel(weights, float(w[-1]))
+    weights = np.bincount(part, size * (whiten @ w[:-1])[mark], 1 << HASH_BITS)
+    return ToxicityModel(weights.astype(np.float32), float(w[-1]))
 
 
 def word_counts(texts: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ made up for the tests."""
 import hashlib
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -160,6 +161,17 @@ def test_toxic_stems_with_many_endings_are_found(spark):
     assert sum(right) >= 95
 
 
+def test_fitting_the_toxicity_machine_needs_little_memory():
+    draw = random.Random(5)
+    words = lambda n, end: {"".join(draw.choices("abcdefghijklmnop", k=9)) + end: draw.randint(1, 9) for _ in range(n)}
+    tracemalloc.start()
+    model = toxicity.fit_machine(words(1500, "xyz"), words(6500, "rst"))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 2.5 * 8000 * 2 * toxicity.LANDMARKS * 8  # a table of words by landmarks, and room to work
+    assert model.evidence([b"abcdefxyz"])[0, 0] > 0 > model.evidence([b"abcdefrst"])[0, 0]
+
+
 def test_scores_do_not_depend_on_batches():
     texts = [prose(k, 50) for k in range(20)] + ["x" * 250]
     blocks = list(text_blocks(texts, 100, overlap=5))
