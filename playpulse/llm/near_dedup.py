@@ -21,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.llm.common import stored
@@ -124,6 +124,15 @@ def size_class(n: int) -> int:
 
 def signatures(h: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray:
     """What a set is indexed under: two sets with enough in common share one."""
+    return limited_signatures(h, counts, frequent)[0]
+
+
+def limited_signatures(h: np.ndarray, counts: np.ndarray, frequent: float) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures of a set and for each the size of the largest set that it can lead to.
+
+    The further back a signature stands in the common order, the more shingles come before
+    it that a partner found only here must lack, and the smaller that partner must be. Two
+    similar sets share a signature that leads from each to the other."""
     n = len(h)
     count = counts[cells(h)]
     often = count > frequent
@@ -132,17 +141,16 @@ def signatures(h: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray
     h, often = h[order], often[order]
     needed = n - -(-PERCENT * n // 100) + 1  # more strangers than a partner can leave
     rare = int((~often).sum())
-    if rare >= needed:
-        return mixed(h[:needed])
-    out = [mixed(h[:rare])]
+    out, strangers = [mixed(h[:min(rare, needed)])], [np.arange(min(rare, needed))]
     common = h[rare:]
-    for size in (size_class(n), size_class(n) + 1):
+    for size in (size_class(n), size_class(n) + 1) if rare < needed else ():
         classes = max(1, int(1.25 ** size) // CLASS_SHINGLES)
         of = (mixed(common) % np.uint64(classes)).astype(np.int64)
         # A class counts from its second shingle on.
         again = np.ones(len(of), np.int64)
         again[np.unique(of, return_index=True)[1]] = 0
-        enough = np.searchsorted(rare + np.cumsum(again), needed) + 1
+        before = rare + np.concatenate([[0], np.cumsum(again)])
+        enough = np.searchsorted(before[1:], needed) + 1
         by_class = np.argsort(of[:enough], kind="stable")
         part, part_of = common[:enough][by_class], of[:enough][by_class]
         for step in range(1, len(part)):
@@ -151,7 +159,10 @@ def signatures(h: np.ndarray, counts: np.ndarray, frequent: float) -> np.ndarray
                 break
             a, b = part[:-step][same], part[step:][same]
             out.append(mixed(mixed(np.minimum(a, b)) + np.maximum(a, b) + np.uint64(size)))
-    return np.unique(np.concatenate(out))
+            strangers.append(before[by_class[step:][same]])
+    found, first = np.unique(np.concatenate(out), return_index=True)
+    shared = n - np.concatenate(strangers)[first]  # at most
+    return found, (100 + PERCENT) * shared // PERCENT - n
 
 
 def similar(common: int, a: int, b: int) -> bool:
@@ -249,20 +260,22 @@ def shingle_counts(parts: DataFrame) -> np.ndarray:
 
 def connected(labels: DataFrame, links: DataFrame) -> DataFrame:
     """``labels`` (id, label) after the ``links`` (a, b): linked ids share the smallest
-    label. Each round takes the neighbours' smallest label and then that label's own."""
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
-    while True:
-        near = both.join(labels, both.b == labels.id).groupBy("a").agg(F.min("label").alias("near"))
-        lower = labels.join(near, labels.id == near.a, "left").select(
-            "id", "label", F.least("label", F.coalesce("near", "label")).alias("next"))
-        # A label that itself moves takes all its members along.
-        roots = lower.where("label > next").groupBy("label").agg(F.min("next").alias("root"))
-        moved = stored(lower.join(roots, "label", "left").select(
-            "id", "label", F.least("next", F.coalesce("root", "next")).alias("next")))
-        changed = not moved.where("label > next").isEmpty()
-        labels = moved.select("id", F.col("next").alias("label"))
-        if not changed:
-            return labels
+    label. Only labels that links join are worked on. Each round takes the neighbours'
+    smallest root and then that root's own."""
+    ends = links.join(labels.select(F.col("id").alias("a"), F.col("label").alias("x")), "a").join(
+        labels.select(F.col("id").alias("b"), F.col("label").alias("y")), "b").where("x != y")
+    both = stored(ends.select("x", "y").union(ends.select("y", "x")).distinct())
+    roots, changed = both.select(F.col("x").alias("label")).distinct().withColumn("root", F.col("label")), True
+    while changed:
+        near = both.join(roots, both.y == roots.label).groupBy("x").agg(F.min("root").alias("near"))
+        lower = roots.join(near, roots.label == near.x).select("label", "root", F.least("root", "near").alias("next"))
+        # A root that itself moves takes all its members along.
+        moves = lower.where("root > next").groupBy("root").agg(F.min("next").alias("to"))
+        moved = stored(lower.join(moves, "root", "left").select(
+            "label", "root", F.least("next", F.coalesce("to", "next")).alias("next")))
+        changed = not moved.where("root > next").isEmpty()
+        roots = moved.select("label", F.col("next").alias("root"))
+    return stored(labels.join(roots, "label", "left").select("id", F.coalesce("root", "label").alias("label")))
 
 
 def tested_pairs(pairs: DataFrame, sides: DataFrame, test) -> DataFrame:
@@ -364,17 +377,25 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     frequent = typical + max(8.0, FREQUENT_DEVIATIONS * typical ** 0.5)
 
     def indexed(h: np.ndarray) -> list[np.ndarray]:
-        found = signatures(h, counts, frequent).view(np.int64) if len(h) else np.empty(0, np.int64)
-        return [found, np.repeat(set_hash(h), len(found))]
-
-    # Equal sets are filed under their hash, so that copies make no candidates.
-    index = stored(per_text(given, "sig long, hash_a long", indexed).select("sig", "hash_a"))
-    shared = index.groupBy("sig").agg(F.min("hash_a").alias("low"), F.max("hash_a").alias("high")).where("low < high")
-    members = index.join(shared.select("sig"), "sig").distinct().join(equal.select("hash_a", "n", "first"), "hash_a")
+        if not len(h):
+            return [np.empty(0, np.int64)] * 3
+        found, largest = limited_signatures(h, counts, frequent)
+        return [found.view(np.int64), np.repeat(set_hash(h), len(found)), largest]
+
+    # Equal sets are filed under their hash, so that copies make no candidates. Dealt once by
+    # signature, the index serves both the search for shared ones and the join with them.
+    index = per_text(given, "sig long, hash_a long, largest long", indexed).drop("id").repartition("sig")
+    shared = index.groupBy("sig").agg(F.min("hash_a").alias("low"), F.max("hash_a").alias("high"),
+                                      F.max("largest").alias("limit")).where("low < high")
+    members = stored(index.join(shared.select("sig", "limit"), "sig").distinct())
+    members = members.join(equal.select("hash_a", "n", "first"), "hash_a").where("n <= limit")
     # Only sets of similar size can be alike: a signature is split by size class.
-    size = F.floor(F.log("n") / np.log(1.25) + 1e-9)
-    members = members.withColumn("size", F.explode(F.array(size, size + 1)))
-    members = stored(members.select(F.xxhash64("sig", "size").alias("sig"), F.col("first").alias("id"), "n").distinct())
+    size, last = (F.floor(F.log(c) / np.log(1.25) + 1e-9) for c in ("n", "largest"))
+    members = members.withColumn("size", F.explode(F.when(last > size, F.array(size, size + 1)).otherwise(F.array(size))))
+    members = members.select(F.xxhash64("sig", "size").alias("sig"), F.col("first").alias("id"), "n", "largest")
+    # Who is led to smaller sets only than there are has no partner here.
+    smallest = F.min("n").over(Window.partitionBy("sig"))
+    members = stored(members.withColumn("smallest", smallest).where("largest >= smallest").select("sig", "id", "n").distinct())
     labels = link_candidates(stored(distinct_groups(members)), prints.select("id", "n", "data"), given)
     return firsts.join(labels.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias("doc_id"), F.col("n").alias("n_shingles"), F.coalesce("label", "first").alias("component_id"))

@@ -1,6 +1,7 @@
 """Each corpus operator against a plain version, on small rows made up for the tests."""
 
 import hashlib
+import itertools
 import random
 
 import numpy as np
@@ -103,6 +104,30 @@ def test_signatures_of_similar_sets_meet():
                     assert np.intersect1d(near_dedup.signatures(a, counts, 50), near_dedup.signatures(b, counts, 50)).size
 
 
+def test_signatures_lead_to_partners_of_fitting_size():
+    draw, counts = np.random.default_rng(2), np.zeros(near_dedup.CELLS, np.int64)
+    for n in (5, 9, 40, 300):
+        for part in (0.0, 0.5, 1.0):
+            for own, others in itertools.product((0, n // 20, n // 10), repeat=2):
+                core = draw.integers(1, 2 ** 62, n).astype(np.uint64)
+                a, b = (np.unique(np.concatenate([core, draw.integers(1, 2 ** 62, k).astype(np.uint64)])) for k in (own, others))
+                counts[:] = np.where(np.arange(near_dedup.CELLS) < part * near_dedup.CELLS, 100, 0)
+                assert near_dedup.similar(n, len(a), len(b))
+                (x, to_b), (y, to_a) = (near_dedup.limited_signatures(h, counts, 50) for h in (a, b))
+                _, i, j = np.intersect1d(x, y, return_indices=True)
+                assert ((to_b[i] >= len(b)) & (to_a[j] >= len(a))).any()
+
+
+def test_versions_that_share_too_little_are_no_candidates(spark, monkeypatch):
+    # Made up: 60 versions of one text, each with an eighth of its shingles of its own.
+    base = prose(11, 204).split()
+    texts = [" ".join(base[:-25] + [f"version{k}x{i}" for i in range(25)]) for k in range(60)]
+    members, link = [], near_dedup.link_candidates
+    monkeypatch.setattr(near_dedup, "link_candidates", lambda m, *rest: members.append(m.count()) or link(m, *rest))
+    rows = near_dedup.near_duplicates(documents(spark, texts)).collect()
+    assert {r.component_id for r in rows} == set(range(60)) and members == [0]
+
+
 def test_line_dedup_and_undoing(spark):
     shared, rare = "A line that many documents share", "  A line that two documents share"
     texts = [f"{shared}\none", f"two\n  {shared.upper()} \n{rare}", f"{rare}\n{shared}", f"{shared}\n{shared}\nend", None, ""]
