@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, root)``, works on all rows that the stage before it
 kept, and returns what goes on. ``run`` applies them to the documents of a data folder
-and stores every stage's result, so a failure repeats one stage at most.
+and stores every stage's result, so a failure repeats one stage at most. What a stage
+stores on the way goes when its result is there.
 
 In every stage null and empty texts are documents like others (all of them are copies of
 each other), texts may have any length, rows that repeat an id are decided on one by one,
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm import exact_dedup, mixing, near_dedup, pieces, toxicity
-from playpulse.llm.common import stored
+from playpulse.llm.common import passing_tables, stored
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -87,5 +88,6 @@ def run(spark: SparkSession, root: str) -> DataFrame:
     """The tokenised mix of ``documents.parquet`` in ``root``."""
     docs = spark.read.parquet(f"{root}/documents.parquet")
     for _, stage in STAGES:
-        docs = stored(stage(spark, docs, root))
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, root), keep=True)
     return docs

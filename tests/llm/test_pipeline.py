@@ -1,8 +1,11 @@
 """The whole pipeline on a small corpus made up for the test."""
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from playpulse.session import scratch_root
 from tests.llm.test_operators import documents, prose
 
 
@@ -20,7 +23,10 @@ def test_pipeline_keeps_one_of_each_clean_text(spark, tmp_path):
     kept = {r.doc_id for r in docs.collect()}
     # Of equal texts the largest id stays, of near copies the smallest; null and empty are equal.
     assert kept == {*range(40), 81, 84, 83} - {1, 2}
+    scratch = Path(scratch_root(spark).removeprefix("file:"))
+    before = set(scratch.iterdir())
     tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(scratch.iterdir()) - before) == len(corpus_pipeline.STAGES)  # only results stay
     assert {r.doc_id for r in tokens.collect()} <= kept and tokens.where("n_pieces is null").isEmpty()
 
 
